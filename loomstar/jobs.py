@@ -17,8 +17,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstar.plans import report
-from loomstar.sources.tables import read_star
+from loomstar.operators.star import star_order_lines as _star_order_lines
+from loomstar.plans import analytics, quality, report
+from loomstar.sources.tables import read_star, scan_table, table_path
+from loomstar.schemas import STAR_SCHEMAS
 
 # Defaults for the bundled marketplace snapshot (see module docstring).
 DEFAULT_LOAD_TS = dt.datetime(2025, 1, 6, 3, 0, 0)
@@ -63,3 +65,79 @@ def top_craftsman_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lifetime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.customer_lifetime_report(read_star(spark, tables_dir))
+
+
+def check_report_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.report_violations(report.monthly_customer_report(read_star(spark, tables_dir)))
+
+
+def star_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _star_order_lines(read_star(spark, tables_dir))
+
+
+# --- reports beyond the customer report ------------------------------------------------------
+
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, table_path(tables_dir, "f_order"), STAR_SCHEMAS["f_order"])
+
+
+def craftsman_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.craftsman_monthly_report(read_star(spark, tables_dir))
+
+
+def product_type_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_type_monthly(read_star(spark, tables_dir))
+
+
+def monthly_platform_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_platform_revenue(read_star(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(read_star(spark, tables_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_customers_by_spend(read_star(spark, tables_dir))
+
+
+def open_order_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics.open_order_backlog(_facts(spark, tables_dir), as_of)
+
+
+def completion_time_by_craftsman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.completion_time_by_craftsman(_facts(spark, tables_dir))
+
+
+def repeat_buyers_by_craftsman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.repeat_buyers_by_craftsman(read_star(spark, tables_dir))
+
+
+# --- star data quality -------------------------------------------------------------------------
+
+def star_orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.star_orphan_facts(read_star(spark, tables_dir))
+
+
+def dimension_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dimension_key_repeats(read_star(spark, tables_dir))
+
+
+def fact_match_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fact_match_key_repeats(_facts(spark, tables_dir))
+
+
+def product_price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.product_price_versions(read_star(spark, tables_dir).d_product)
+
+
+def latest_load_stamps(spark: SparkSession, tables_dir: str, watermark: dt.datetime = DEFAULT_WATERMARK) -> DataFrame:
+    return quality.latest_load_stamps(read_star(spark, tables_dir), watermark)
+
+
+def suspect_completion_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.suspect_completion_dates(_facts(spark, tables_dir))
+
+
+def late_loaded_facts(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    return quality.late_loaded_facts(_facts(spark, tables_dir), lag_days)

@@ -63,8 +63,9 @@ def report_as_of(star: Star, watermark) -> DataFrame:
 
 
 def customer_monthly_measures(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
-    rows = report_rows(priced_facts(star), customer_rows(star).select("customer_id"), rate)
-    return rows.select(*MONTH_KEY, "customer_money_spend", "platform_money", "count_order", "avg_price_order")
+    measures = report_measures(priced_facts(star), MONTH_KEY, rate)
+    known = measures.join(star.d_customer.select("customer_id"), "customer_id", "left_semi")
+    return known.select(*MONTH_KEY, "customer_money_spend", "platform_money", "count_order", "avg_price_order")
 
 
 def median_completion_days(star: Star) -> DataFrame:
@@ -200,3 +201,76 @@ JOIN c ON c.customer_id = m.customer_id
 JOIN tc ON tc.customer_id = m.customer_id AND tc.report_period = m.report_period
 JOIN tk ON tk.customer_id = m.customer_id AND tk.report_period = m.report_period
 """
+
+
+STAR_ORDER_LINES_SQL = f"""
+WITH {STAR_LINES_SQL}
+SELECT order_id, customer_id, customer_name, customer_address, customer_birthday, customer_email,
+       craftsman_id, product_id, product_price, product_type, order_status, diff_days, report_period,
+       order_load_dttm, customer_load_dttm, craftsman_load_dttm, product_load_dttm
+FROM lines
+"""
+
+CUSTOMER_MONTHLY_MEASURES_SQL = f"""
+WITH {STAR_LINES_SQL}, m AS ({report_measures_sql("customer_id, report_period")})
+SELECT customer_id, report_period, customer_money_spend, platform_money, count_order, avg_price_order FROM m
+"""
+
+MEDIAN_COMPLETION_DAYS_SQL = f"""
+WITH {STAR_LINES_SQL}
+SELECT customer_id, report_period,
+       CAST(quantile_cont(diff_days, 0.5) AS DECIMAL(10,1)) AS median_time_order_completed,
+       count(diff_days) AS n_completed
+FROM lines GROUP BY customer_id, report_period
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH {STAR_LINES_SQL}, m AS ({report_measures_sql("customer_id, report_period")})
+SELECT customer_id, report_period, count_order_created, count_order_in_progress, count_order_delivery,
+       count_order_done, count_order_not_done FROM m
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {STAR_LINES_SQL}
+SELECT customer_id, report_period, product_type, count(*) AS n_orders FROM lines GROUP BY 1, 2, 3
+"""
+
+CRAFTSMAN_COUNTS_SQL = f"""
+WITH {STAR_LINES_SQL}
+SELECT customer_id, report_period, craftsman_id, count(*) AS n_orders FROM lines GROUP BY 1, 2, 3
+"""
+
+
+def top_monthly_sql(value: str, name: str) -> str:
+    return f"""
+WITH {STAR_LINES_SQL},
+c AS (SELECT customer_id, report_period, {value}, count(*) AS n FROM lines GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id, report_period
+                                   ORDER BY n DESC, {value} ASC NULLS LAST) AS rn,
+             max(n) OVER (PARTITION BY customer_id, report_period) AS mx
+      FROM c)
+SELECT r.customer_id, r.report_period, r.{value} AS {name}, r.n AS top_count,
+       (SELECT count(*) FROM c c2 WHERE c2.customer_id = r.customer_id
+            AND c2.report_period = r.report_period AND c2.n = r.mx) > 1 AS tied
+FROM r WHERE rn = 1
+"""
+
+
+TOP_CATEGORY_MONTHLY_SQL = top_monthly_sql("product_type", "top_product_category")
+TOP_CRAFTSMAN_MONTHLY_SQL = top_monthly_sql("craftsman_id", "top_craftsman")
+
+CUSTOMER_LIFETIME_REPORT_SQL = f"""
+WITH {STAR_LINES_SQL},
+m AS ({report_measures_sql("customer_id")}),
+tc AS ({top_value_sql("customer_id", "product_type")}),
+tk AS ({top_value_sql("customer_id", "craftsman_id")}),
+p AS (SELECT customer_id, min(report_period) AS first_period, max(report_period) AS last_period,
+             count(DISTINCT report_period) AS n_periods FROM lines GROUP BY 1),
+c AS (SELECT DISTINCT customer_id, customer_name, customer_address, customer_birthday, customer_email FROM lines)
+SELECT m.customer_id, c.customer_name, c.customer_address, c.customer_birthday, c.customer_email,
+       m.customer_money_spend, m.platform_money, m.count_order, m.avg_price_order,
+       m.median_time_order_completed, tc.top_value AS top_product_category, tk.top_value AS top_craftsman,
+       m.count_order_created, m.count_order_in_progress, m.count_order_delivery, m.count_order_done,
+       m.count_order_not_done, p.first_period, p.last_period, p.n_periods
+FROM m JOIN c USING (customer_id) JOIN tc USING (customer_id) JOIN tk USING (customer_id) JOIN p USING (customer_id)
+"""
