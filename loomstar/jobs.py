@@ -16,11 +16,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loomstar.operators.star import star_order_lines as _star_order_lines
-from loomstar.plans import analytics, quality, report
-from loomstar.sources.tables import read_star, scan_table, table_path
-from loomstar.schemas import STAR_SCHEMAS
+from loomstar.plans import analytics, load, quality, report, staging
+from loomstar.schemas import CUSTOMER_KEY, STAR_SCHEMAS
+from loomstar.session import new_run_dir
+from loomstar.sources import conform
+from loomstar.sources.tables import read_sources, read_star, scan_table, table_path
 
 # Defaults for the bundled marketplace snapshot (see module docstring).
 DEFAULT_LOAD_TS = dt.datetime(2025, 1, 6, 3, 0, 0)
@@ -141,3 +144,145 @@ def suspect_completion_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_loaded_facts(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
     return quality.late_loaded_facts(_facts(spark, tables_dir), lag_days)
+
+
+# --- sources and staging -----------------------------------------------------------------------
+
+def conform_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.conform_wide(read_sources(spark, tables_dir).wide)
+
+
+def conform_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return conform.conform_paired(s.masters_products, s.orders_customers)
+
+
+def conform_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return conform.conform_normalized(s.normalized_orders, s.normalized_craftsmen, s.normalized_customers)
+
+
+def conform_external(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_sources(spark, tables_dir)
+    return conform.conform_external(s.external_orders, s.external_customers)
+
+
+def stage_source_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform.stage_source_orders(read_sources(spark, tables_dir))
+
+
+def orphan_source_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.orphan_source_orders(read_sources(spark, tables_dir))
+
+
+def cross_source_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.cross_source_copies(conform.tagged_records(read_sources(spark, tables_dir)))
+
+
+def member_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.member_attribute_conflicts(stage_source_orders(spark, tables_dir))
+
+
+def validate_source_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.validate_source_orders(read_sources(spark, tables_dir))
+
+
+# --- the load ----------------------------------------------------------------------------------
+
+def candidate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.candidate_customers(stage_source_orders(spark, tables_dir))
+
+
+def candidate_craftsmen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.candidate_craftsmen(stage_source_orders(spark, tables_dir))
+
+
+def candidate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.candidate_products(stage_source_orders(spark, tables_dir))
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New customer members with their fresh ids, above every existing id."""
+    cands = load.candidate_customers(stage_source_orders(spark, tables_dir))
+    return load.new_members(cands, read_star(spark, tables_dir).d_customer, CUSTOMER_KEY, "customer_id")
+
+
+def customer_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cands = load.candidate_customers(stage_source_orders(spark, tables_dir))
+    changes = load.attribute_changes(cands, read_star(spark, tables_dir).d_customer, CUSTOMER_KEY, "customer_id",
+                                     ["customer_address", "customer_birthday"])
+    return changes.select("customer_id", F.col("_old_customer_address").alias("old_address"),
+                          F.col("_new_customer_address").alias("new_address"),
+                          F.col("_old_customer_birthday").alias("old_birthday"),
+                          F.col("_new_customer_birthday").alias("new_birthday"))
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts the next load will change, looking keys up in the dimensions as they stand."""
+    star = read_star(spark, tables_dir)
+    staged = stage_source_orders(spark, tables_dir)
+    kept = load.kept_facts(load.staged_facts(load.resolve_records(staged, star.d_craftsman, star.d_customer,
+                                                                  star.d_product)))
+    return load.status_changes(star.f_order, kept)
+
+
+def double_counted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.double_counted_orders(stage_source_orders(spark, tables_dir), read_star(spark, tables_dir))
+
+
+def _dimension_load(spark: SparkSession, tables_dir: str, load_ts, out_dir: str | None):
+    out_dir = out_dir or new_run_dir(spark, "load")
+    staged = load.stage_to(spark, read_sources(spark, tables_dir), out_dir)
+    dims, counts, cands = load.run_dimension_load(spark, staged, read_star(spark, tables_dir), load_ts, out_dir)
+    rejects = load.dimension_rejects(staged, cands["customer"], cands["craftsman"], cands["product"])
+    rejects.write.mode("overwrite").parquet(table_path(out_dir, "load_rejects"))
+    return staged, dims
+
+
+def upsert_customers(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                     out_dir: str | None = None) -> DataFrame:
+    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][2]
+
+
+def upsert_craftsmen(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                     out_dir: str | None = None) -> DataFrame:
+    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][0]
+
+
+def upsert_products(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                    out_dir: str | None = None) -> DataFrame:
+    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][1]
+
+
+def resolve_surrogate_keys(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                           out_dir: str | None = None) -> DataFrame:
+    staged, (d_craftsman, d_product, d_customer) = _dimension_load(spark, tables_dir, load_ts, out_dir)
+    return load.staged_facts(load.resolve_records(staged, d_craftsman, d_customer, d_product))
+
+
+def run_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, out_dir: str | None = None,
+             touch_unchanged: bool = False) -> load.LoadResult:
+    """The whole load from the sources and star in ``tables_dir`` into ``out_dir`` (a new folder by default)."""
+    out_dir = out_dir or new_run_dir(spark, "load")
+    return load.run_load(spark, read_sources(spark, tables_dir), read_star(spark, tables_dir), load_ts, out_dir,
+                         touch_unchanged)
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                   out_dir: str | None = None) -> DataFrame:
+    return run_load(spark, tables_dir, load_ts, out_dir).star.f_order
+
+
+def upsert_orders(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                  out_dir: str | None = None) -> DataFrame:
+    return run_load(spark, tables_dir, load_ts, out_dir).star.f_order
+
+
+def load_rejects(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                 out_dir: str | None = None) -> DataFrame:
+    return run_load(spark, tables_dir, load_ts, out_dir).rejects
+
+
+def load_merge_counts(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
+                      out_dir: str | None = None) -> DataFrame:
+    return run_load(spark, tables_dir, load_ts, out_dir).merge_counts
