@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.operators.star import star_order_lines as _star_order_lines
-from loomstar.plans import analytics, load, quality, report, staging
-from loomstar.schemas import CUSTOMER_KEY, STAR_SCHEMAS
+from loomstar.plans import analytics, load, quality, refresh, report, staging
+from loomstar.schemas import CUSTOMER_KEY, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
 from loomstar.session import new_run_dir
 from loomstar.sources import conform
-from loomstar.sources.tables import read_sources, read_star, scan_table, table_path
+from loomstar.sources.tables import read_sources, read_star, reset_table, scan_table, table_path
 
 # Defaults for the bundled marketplace snapshot (see module docstring).
 DEFAULT_LOAD_TS = dt.datetime(2025, 1, 6, 3, 0, 0)
@@ -286,3 +286,40 @@ def load_rejects(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
 def load_merge_counts(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                       out_dir: str | None = None) -> DataFrame:
     return run_load(spark, tables_dir, load_ts, out_dir).merge_counts
+
+
+
+# --- the incremental refresh -------------------------------------------------------------------
+
+def extract_delta(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    return refresh.extract_delta(read_star(spark, tables_dir), watermark)
+
+
+def affected_customers(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    return refresh.affected_customers(read_star(spark, tables_dir), watermark)
+
+
+def advance_watermark(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    return refresh.advance_watermark(read_star(spark, tables_dir), watermark)
+
+
+def report_upsert_actions(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    return refresh.report_upsert_actions(read_star(spark, tables_dir), watermark)
+
+
+def report_consistency_check(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
+    return refresh.report_consistency_check(read_star(spark, tables_dir), watermark)
+
+
+def refresh_report_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create an empty report and log under ``out_dir``, refresh once from the empty log, return the report."""
+    out_dir = out_dir or new_run_dir(spark, "refresh")
+    report_path, log_path = f"{out_dir}/report_initial", f"{out_dir}/load_dates_customers_report_datamart"
+    reset_table(spark, report_path, REPORT_SCHEMA)
+    reset_table(spark, log_path, WATERMARK_SCHEMA)
+    star = read_star(spark, tables_dir)
+    refreshed_path = f"{out_dir}/customers_report_datamart"
+    rows = refresh.refresh_report(spark, star, report_path, log_path, refreshed_path, f"{out_dir}/report_violations")
+    if rows.isEmpty():
+        return scan_table(spark, report_path, REPORT_SCHEMA)
+    return scan_table(spark, refreshed_path, REPORT_SCHEMA)

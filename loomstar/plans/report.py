@@ -274,3 +274,25 @@ SELECT m.customer_id, c.customer_name, c.customer_address, c.customer_birthday,
        m.count_order_not_done, p.first_period, p.last_period, p.n_periods
 FROM m JOIN c USING (customer_id) JOIN tc USING (customer_id) JOIN tk USING (customer_id) JOIN p USING (customer_id)
 """
+
+
+def report_rows_sql(lines: str) -> str:
+    """DuckDB query body: report rows without ids over the CTE named ``lines``."""
+    return f"""
+    SELECT m.customer_id, c.customer_name, c.customer_address, c.customer_birthday, c.customer_email,
+           m.customer_money_spend, m.platform_money, m.count_order, m.avg_price_order,
+           m.median_time_order_completed, tc.top_value AS top_product_category, tk.top_value AS top_craftsman,
+           m.count_order_created, m.count_order_in_progress, m.count_order_delivery, m.count_order_done,
+           m.count_order_not_done, m.report_period
+    FROM ({report_measures_sql("customer_id, report_period", lines)}) m
+    JOIN (SELECT DISTINCT customer_id, customer_name, customer_address, customer_birthday, customer_email
+          FROM {lines}) c ON c.customer_id = m.customer_id
+    JOIN ({top_value_sql("customer_id, report_period", "product_type", lines)}) tc
+         ON tc.customer_id = m.customer_id AND tc.report_period = m.report_period
+    JOIN ({top_value_sql("customer_id, report_period", "craftsman_id", lines)}) tk
+         ON tk.customer_id = m.customer_id AND tk.report_period = m.report_period"""
+
+
+NOT_NULL_REPORT_SQL = """customer_name IS NOT NULL AND customer_address IS NOT NULL
+    AND customer_birthday IS NOT NULL AND customer_email IS NOT NULL AND customer_money_spend IS NOT NULL
+    AND platform_money IS NOT NULL AND avg_price_order IS NOT NULL AND top_product_category IS NOT NULL"""
