@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.operators.star import star_order_lines as _star_order_lines
-from loomstar.plans import analytics, load, quality, refresh, report, staging
+from loomstar.plans import analytics, approx, identity, load, quality, refresh, report, staging
 from loomstar.schemas import CUSTOMER_KEY, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
 from loomstar.session import new_run_dir
 from loomstar.sources import conform
@@ -323,3 +323,35 @@ def refresh_report_full(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if rows.isEmpty():
         return scan_table(spark, report_path, REPORT_SCHEMA)
     return scan_table(spark, refreshed_path, REPORT_SCHEMA)
+
+
+# --- identity resolution -----------------------------------------------------------------------
+
+def customer_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_links(read_sources(spark, tables_dir))
+
+
+def craftsman_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.craftsman_identity_links(read_sources(spark, tables_dir))
+
+
+# --- approximate answers and samples -----------------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_monthly(_facts(spark, tables_dir))
+
+
+def approx_median_completion_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_median_completion_monthly(_facts(spark, tables_dir))
+
+
+def approx_heavy_craftsmen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_craftsmen(_facts(spark, tables_dir))
+
+
+def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_spend_quantiles(read_star(spark, tables_dir))
+
+
+def sample_orders_by_month(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approx.sample_orders_by_month(_facts(spark, tables_dir), fraction, seed)
