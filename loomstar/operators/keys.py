@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstar.session import ensure_checkpoint_dir
+from pyspark import StorageLevel
+
+from loomstar.session import materialize
 
 _LOCAL_BITS = 33
 
@@ -29,16 +31,19 @@ _LOCAL_BITS = 33
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", base: int = 0,
                      num_partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    tagged = (
-        df.repartitionByRange(max(n, 1), *order)
+    # The range partitioner samples its input before shuffling it; caching the
+    # input keeps that to one evaluation.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(
+        source.repartitionByRange(max(n, 1), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    ).checkpoint(eager=True)
+    )
+    source.unpersist()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

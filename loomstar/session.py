@@ -57,3 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root; never reused."""
     return f"{shared_root(spark)}/loomstar-runs/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: persist, checkpoint to the shared folder, release.
+
+    A reliable checkpoint recomputes its input unless that input is cached, so
+    the cache is held only while the checkpoint is written. Later readers see
+    one fixed copy, also after a lost executor.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
