@@ -33,6 +33,7 @@ CASES = [
     ("latest_load_stamps", quality.LATEST_LOAD_STAMPS_SQL),
     ("suspect_completion_dates", quality.SUSPECT_COMPLETION_DATES_SQL),
     ("late_loaded_facts", quality.LATE_LOADED_FACTS_SQL),
+    ("check_report_constraints", quality.CHECK_REPORT_CONSTRAINTS_SQL),
 ]
 
 
