@@ -1,13 +1,13 @@
-"""Connected components over a node-key graph, for resolving identities across sources.
-
-Nodes are linked when they share a key (an id, or an exact name and e-mail).
-Labels start as the node itself and each round every key takes the smallest
-label among its nodes, and every node the smallest label among its keys. Both
-steps are grouped ``min`` aggregations, computed partially before the shuffle,
-so a key shared by very many nodes is reduced map-side. Rounds stop when no
-label moves; the label table is checkpointed to the shared folder every round,
-so the plan does not grow with the number of rounds and a lost executor only
-recomputes the last round.
+"""Connected components, for resolving identities and grouping near copies.
+
+Every node carries a label, at first itself. In each round a node looks at the
+labels two steps up from its neighbours, takes the smallest, and passes it on to
+its own old label; then labels are shortened to the labels of their labels. Long
+chains so collapse in a number of rounds that grows with the logarithm of their
+length. All steps are joins and grouped ``min`` aggregations, which are partly
+computed before the shuffle, so a node with very many neighbours is no burden.
+The labels are checkpointed every round: the plan stays short, and a lost
+executor costs one round at most. Rounds go on until no label moves.
 """
 
 from __future__ import annotations
@@ -15,32 +15,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstar.session import ensure_checkpoint_dir
+from loomstar.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``nodes``: one orderable column ``node``. ``edges``: (``node``, ``key``) pairs.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Group nodes that share a key. ``nodes``: one orderable column ``node``; ``edges``: (``node``, ``key``).
 
     Returns (``node``, ``label``), the label being the smallest node of its component.
+    A key's nodes are all linked to the smallest of them, never to each other.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "node", "inner").groupBy("key").agg(F.min("label").alias("_key_label"))
-        reach = links.join(key_min, "key", "inner").groupBy("node").agg(F.min("_key_label").alias("_reach"))
-        stepped = labels.join(reach, "node", "left").select(
-            "node",
-            F.when(F.col("_reach").isNotNull() & (F.col("_reach") < F.col("label")), F.col("_reach"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("_reach").isNotNull() & (F.col("_reach") < F.col("label"))).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = stepped.where(F.col("_moved")).limit(1).count()
-        labels = stepped.drop("_moved")
+    hubs = edges.groupBy("key").agg(F.min("node").alias("b"))
+    pairs = edges.join(hubs, "key").select(F.col("node").alias("a"), "b")
+    linked = linked_components(pairs)
+    return nodes.select("node").distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
+
+
+def linked_components(pairs: DataFrame) -> DataFrame:
+    """Components of the undirected links (``a``, ``b``), as (``node``, ``label``) for every linked node."""
+    links = pairs.where("a != b")
+    links = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = materialize(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label")))
+    while True:
+        up = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+        raised = labels.join(up, "label")
+        nearest = (links.join(raised.select(F.col("node").alias("b"), "top"), "b")
+                   .groupBy(F.col("a").alias("node")).agg(F.min("top").alias("near")))
+        offers = raised.join(nearest, "node").select(
+            "node", "label", F.least("top", "near").alias("offer"))
+        none = F.lit(None).cast(labels.schema["label"].dataType)
+        stepped = materialize(
+            offers.select("node", "offer", F.col("label").alias("old"))
+            .union(offers.select("label", "offer", none))
+            .groupBy("node").agg(F.min("offer").alias("label"), F.min("old").alias("old")))
+        moved = stepped.where("label != old").limit(1).count()
+        labels = stepped.select("node", "label")
         if not moved:
             return labels
-    raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
 
 
 def with_group_size(labels: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Session settings and shared-folder helpers.
 
-Jobs never pick a machine-local scratch folder. Anything they must write between
-steps (staged records, merged tables, lineage cuts) goes under the shared folder
-the cluster names in ``spark.checkpoint.dir``, falling back to the session's
-warehouse folder when that is unset.
+Anything a job must write between steps (staged records, merged tables, lineage
+cuts) goes under the shared folder that the cluster names in
+``spark.checkpoint.dir``. Executors and the driver do not share local disks, so
+a job on a cluster without that setting stops with an error. Only a
+single-machine session, as in tests, gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every loomstar session should carry. UTC keeps date and timestamp
 # arithmetic identical on every executor; ANSI mode makes decimal overflow and
@@ -37,20 +39,26 @@ def build_session(master: str | None = None, app_name: str = "loomstar", conf: d
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the checkpoint folder if named."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` if set, else the folder given to the context, else
+    (single machine only) a new temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loomstar-"))
+    return context.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -59,17 +67,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/loomstar-runs/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage: persist, checkpoint to the shared folder, release.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    A reliable checkpoint recomputes its input unless that input is cached, so
-    the cache is held only while the checkpoint is written. Later readers see
-    one fixed copy, also after a lost executor.
-    """
-    from pyspark import StorageLevel
 
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return fixed
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Like ``materialize``, but later steps read only the columns they need, and
+    the planner knows the table's size.
+    """
+    location = new_run_dir(df.sparkSession, job)
+    df.write.option("compression", compression).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
