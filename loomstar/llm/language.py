@@ -29,8 +29,8 @@ UNDETERMINED = "und"
 WEIGHT_ROWS = 1 << 15
 #: Words are taken through forward-backward in columns of this many, side by side.
 COLUMN = 256
-RESULT = ("doc_id long, lang_pred string, score double, "
-          "runs array<struct<first_word: int, words: int, lang: string>>")
+RUNS = "array<struct<first_word: int, words: int, lang: string>>"
+FOUND = f"struct<lang_pred: string, score: double, runs: {RUNS}>"
 
 
 @dataclass(frozen=True)
@@ -182,17 +182,18 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 120, longe
     return fit_chain(sorted((row["text"], row["lang"]) for row in sample))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, words_at_once: int = 100_000) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None,
+                       words_at_once: int = 100_000) -> DataFrame:
     """For every row doc_id, lang_pred, score (share of the words in that language) and runs.
 
-    ``runs`` lists stretches of words in one language: first word, number of words, language.
+    ``runs`` lists stretches of words in one language: first word, number of words, language. With
+    ``keep`` these columns of ``docs`` come along as struct ``doc``.
     """
     names = np.array(model.languages, object)
 
-    def rows(frame: pd.DataFrame, words: list[list[str]], scores: WordScores) -> pd.DataFrame:
+    def found(words: list[list[str]], scores: WordScores) -> pd.DataFrame:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        out = pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": UNDETERMINED, "score": 0.0,
-                            "runs": [[] for _ in words]})
+        out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "runs": [[] for _ in words]})
         some = np.flatnonzero(lengths)
         if not len(some) or not len(names):
             return out
@@ -204,28 +205,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel, words_at_once: int
         shares = np.add.reduceat(chances, begins, axis=0) / lengths[some, None]
         best = chances.argmax(axis=1)
         turns = np.flatnonzero(first | np.r_[True, best[1:] != best[:-1]])
-        long = np.diff(np.r_[turns, len(best)])
         of_text = np.searchsorted(begins, turns, side="right") - 1
         runs = [{"first_word": a, "words": b, "lang": c} for a, b, c in zip(
-            (turns - begins[of_text]).tolist(), long.tolist(), names[best[turns]], strict=True)]
+            (turns - begins[of_text]).tolist(), np.diff(np.r_[turns, len(best)]).tolist(), names[best[turns]],
+            strict=True)]
         ends = np.searchsorted(of_text, np.arange(len(some)), side="right").tolist()
-        pred, score, all_runs = out["lang_pred"].to_numpy(object, copy=True), np.zeros(len(out)), list(out["runs"])
-        pred[some], score[some] = names[shares.argmax(axis=1)], shares.max(axis=1)
+        predicted, score, all_runs = out["lang_pred"].to_numpy(object, copy=True), np.zeros(len(out)), list(out["runs"])
+        predicted[some], score[some] = names[shares.argmax(axis=1)], shares.max(axis=1)
         for at, a, b in zip(some.tolist(), [0, *ends], ends, strict=False):
             all_runs[at] = runs[a:b]
-        return out.assign(lang_pred=pred, score=np.minimum(score, 1.0), runs=all_runs)
+        return out.assign(lang_pred=predicted, score=np.minimum(score, 1.0), runs=all_runs)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(FOUND)
+    def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(model)
-        for frame in frames:
-            begun, held, count = 0, [], 0
-            for at, text in enumerate(frame["text"]):
+        for texts in batches:
+            parts, held, count = [], [], 0
+            for text in texts:
                 held.append(WORD.findall(text.lower()) if text else [])
                 count += len(held[-1])
                 if count >= words_at_once:
-                    yield rows(frame.iloc[begun:at + 1], held, scores)
-                    begun, held, count = at + 1, [], 0
-            if held:
-                yield rows(frame.iloc[begun:], held, scores)
+                    parts.append(found(held, scores))
+                    held, count = [], 0
+            yield pd.concat([*parts, found(held, scores)], ignore_index=True)
 
-    return docs.select("doc_id", "text").mapInPandas(batches, RESULT)
+    kept = [F.struct(*keep).alias("doc")] if keep else []
+    return docs.select("doc_id", *kept, languages("text").alias("found")).select(
+        "doc_id", *["doc"] * bool(keep), "found.*")

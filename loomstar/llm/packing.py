@@ -116,6 +116,5 @@ def pack_documents(docs: DataFrame, rank_file: str, sequence_tokens: int = 1024)
     pieces = stored(token_pieces(docs, rank_file, sequence_tokens), "pieces", "zstd")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (place_pieces(pieces, sequence_tokens).groupBy("sequence_id").agg(in_order.alias("parts"))
-            .select("sequence_id", F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "").alias("ids"),
-                    F.col("parts.doc_id").alias("doc_ids"))
-            .withColumn("ids", F.unhex("ids")))
+            .select("sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"),
+                    F.col("parts.doc_id").alias("doc_ids")))

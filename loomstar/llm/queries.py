@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm import fingerprints, language, mixing, packing, secrets, sharding, simhash
+from loomstar.llm import fingerprints, language, mixing, packing, quality, secrets, sharding, simhash
 from loomstar.session import stored
 from loomstar.sources.tables import table_path
 
@@ -37,6 +37,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (~in_training_fold()).alias("held_out"), "lang_pred", "score", "runs")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the training fold's labels."""
+    labels = read(spark, tables_dir, "labels").where(in_training_fold())
+    scored = quality.score_quality(read(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", (~in_training_fold()).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind and all spans, with a checksum of those the patterns alone give."""
     found = secrets.find_secrets(read(spark, tables_dir, "documents"))
