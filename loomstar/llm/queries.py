@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm import fingerprints, language, mixing, packing, quality, secrets, sharding, simhash
+from loomstar.llm import (
+    fingerprints, language, mixing, neighbours, packing, quality, repeats, secrets, sharding, simhash)
 from loomstar.session import stored
 from loomstar.sources.tables import table_path
 
@@ -86,3 +87,13 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     found = simhash.near_copies(read(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of more than 50 words that stand in more than one document."""
+    return repeats.shared_passages(read(spark, tables_dir, "documents"))
