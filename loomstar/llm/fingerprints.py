@@ -16,6 +16,8 @@ Null text is empty text, whose fingerprint is all zeros.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,24 @@ MODULUS = 1 << LANE_BITS * LANES_IN_WORD
 HEX_DIGITS = LANE_BITS * LANES_IN_WORD // 4
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed a single time however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def passage_sums(text: Column) -> Column:
     """The fingerprint as an array: the number of passages, then the summed words of lanes."""
     passages = F.filter(F.split(F.coalesce(text, F.lit("")), PASSAGE_END), lambda p: p != "")
     hashes = F.transform(passages, lambda p: F.array(F.xxhash64(p), F.xxhash64(p, F.lit(1))))
     zero = F.lit(0).cast("long")
 
-    def word(n: int) -> Column:
+    def word(hashes: Column, n: int) -> Column:
         return F.aggregate(hashes, zero, lambda total, h: (total + F.shiftright(h[n // LANE_BITS], n % LANE_BITS)
                                                           .bitwiseAND(F.lit(ONE_IN_EACH_LANE)))
                            .bitwiseAND(F.lit(MODULUS - 1)))
 
-    return F.concat(F.array(F.size(hashes).cast("long")), F.array(*[word(n) for n in range(WORDS)]))
+    return computed_once(hashes, lambda once: F.array(
+        F.size(once).cast("long"), *[word(once, n) for n in range(WORDS)]))
 
 
 def add_fingerprints(a: Column, b: Column) -> Column:
@@ -72,10 +80,12 @@ def likeness(a: Column, b: Column) -> Column:
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
 
-    x, y = lanes(a), lanes(b)
-    size = F.sqrt(dot(x, x) * dot(y, y))
-    return F.when(a == b, 1.0).when(size == 0, 0.0).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), dot(x, y) / size)))
+    def cosine(pair: Column) -> Column:
+        x, y = pair[0], pair[1]
+        return computed_once(F.sqrt(dot(x, x) * dot(y, y)), lambda size: F.when(size == 0, 0.0).otherwise(
+            F.least(F.lit(1.0), F.greatest(F.lit(0.0), dot(x, y) / size))))
+
+    return F.when(a == b, 1.0).otherwise(computed_once(F.array(lanes(a), lanes(b)), cosine))
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "sums") -> DataFrame:
