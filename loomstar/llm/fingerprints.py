@@ -101,7 +101,8 @@ def with_tail_of_next(docs: DataFrame) -> DataFrame:
     order, where the smallest text stands. Rows without doc_id have no next document and only lose
     their last third.
     """
-    rows = with_fingerprints(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    whole = with_fingerprints(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    rows = whole.where("doc_id IS NOT NULL")
     third = F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 3).cast("int")
     places = assign_dense_ids(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(third).alias("wanted")),
                               ["doc_id"], "place")
@@ -114,8 +115,12 @@ def with_tail_of_next(docs: DataFrame) -> DataFrame:
              .groupBy("reader").agg(F.min("next").alias("next")))
     kept = F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 3) as int))")
     added = F.expr("substring(coalesce(next.head, ''), 1, cast(floor(char_length(text) / 3) as int))")
-    return (rows.join(heads, F.col("doc_id") == F.col("reader"), "left")
-            .select("doc_id", "text", F.concat(kept, added).alias("edited"), "sums", F.col("next.sums").alias("next_sums")))
+    # Both joins take the same rows by doc_id, so the texts are shuffled once.
+    followed = rows.join(heads, F.col("doc_id") == F.col("reader")).select(
+        "doc_id", "text", F.concat(kept, added).alias("edited"), "sums", F.col("next.sums").alias("next_sums"))
+    alone = whole.where("doc_id IS NULL").select(
+        "doc_id", "text", kept.alias("edited"), "sums", F.lit(None).cast("array<bigint>").alias("next_sums"))
+    return followed.union(alone)
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
