@@ -65,7 +65,7 @@ def scan(docs: DataFrame, columns: list[str], owner: str, repository: str) -> Da
                               for span in candidates(text or "")] for text in series])
 
     return stored(kept.withColumn("spans", spans("text")).drop("text")
-                  .withColumn("row_id", F.monotonically_increasing_id()), "secret-candidates")
+                  .withColumn("row_id", F.monotonically_increasing_id()), "secret-candidates", "zstd")
 
 
 def judge(scanned: DataFrame, copied_by: int) -> DataFrame:
