@@ -57,9 +57,10 @@ def replication_rates(docs: DataFrame, weights: dict[str, float] | None, flatten
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5,
                 seed: int = 0) -> DataFrame:
     """``docs`` with every row repeated or left out by its source's target weight, in random order."""
-    rates = replication_rates(docs, weights, flatten).select(F.col("source").alias("_source"), "steps")
+    rates = replication_rates(docs, weights, flatten).select(
+        F.col("source").alias("_source"), F.col("steps").alias("_steps"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(f"copies {seed}")), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("steps", lambda step: step <= draw))
+    copies = F.size(F.filter("_steps", lambda step: step <= draw))
     placed = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies)))
               .where(F.col("_copy") > 0)

@@ -118,8 +118,8 @@ def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         return pd.Series([without(*pair) for pair in zip(texts, found, strict=True)])
 
     clean = rows.where("found IS NULL").select("doc.*")
-    changed = rows.where("found IS NOT NULL").select("doc.*", "found")
-    changed = changed.withColumn("text", masked("text", "found"))
+    changed = rows.where("found IS NOT NULL").select("doc.*", F.col("found").alias("_found"))
+    changed = changed.withColumn("text", masked("text", "_found"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return clean.union(changed.select(docs.columns))
