@@ -260,7 +260,7 @@ def resolve_surrogate_keys(spark: SparkSession, tables_dir: str, load_ts=DEFAULT
     return load.staged_facts(load.resolve_records(staged, d_craftsman, d_customer, d_product))
 
 
-def run_load(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS, out_dir: str | None = None,
+def run_load(spark: SparkSession, tables_dir: str, load_ts: dt.datetime, out_dir: str | None = None,
              touch_unchanged: bool = False) -> load.LoadResult:
     """The whole load from the sources and star in ``tables_dir`` into ``out_dir`` (a new folder by default)."""
     out_dir = out_dir or new_run_dir(spark, "load")

@@ -21,22 +21,21 @@ ORPHAN_COLUMNS = ["source", "order_id", "craftsman_id", "product_id", "customer_
 def orphan_source_orders(sources: Sources) -> DataFrame:
     """Order rows that the conforming joins drop, with the first missing parent."""
     s2 = sources.orders_customers
-    pairs = sources.masters_products.select("product_id", "craftsman_id").distinct().withColumn("_pair", F.lit(True))
-    s2_orphans = s2.join(pairs, ["product_id", "craftsman_id"], "left").where(F.col("_pair").isNull()) \
+    pairs = sources.masters_products.select("product_id", "craftsman_id")
+    s2_orphans = s2.join(pairs, ["product_id", "craftsman_id"], "left_anti") \
         .select(F.lit("s2").alias("source"), "order_id", "craftsman_id", "product_id", "customer_id",
                 F.lit("catalogue").alias("missing"))
 
     s3 = sources.normalized_orders
-    k = sources.normalized_craftsmen.select("craftsman_id").distinct().withColumn("_k", F.lit(True))
-    u = sources.normalized_customers.select("customer_id").distinct().withColumn("_u", F.lit(True))
+    k = sources.normalized_craftsmen.select("craftsman_id").withColumn("_k", F.lit(True))
+    u = sources.normalized_customers.select("customer_id").withColumn("_u", F.lit(True))
     s3_flagged = s3.join(k, "craftsman_id", "left").join(u, "customer_id", "left")
     s3_orphans = s3_flagged.where(F.col("_k").isNull() | F.col("_u").isNull()).select(
         F.lit("s3").alias("source"), "order_id", "craftsman_id", "product_id", "customer_id",
         F.when(F.col("_k").isNull(), F.lit("craftsman")).otherwise(F.lit("customer")).alias("missing"))
 
     ext = sources.external_orders
-    eu = sources.external_customers.select("customer_id").distinct().withColumn("_u", F.lit(True))
-    ext_orphans = ext.join(eu, "customer_id", "left").where(F.col("_u").isNull()).select(
+    ext_orphans = ext.join(sources.external_customers.select("customer_id"), "customer_id", "left_anti").select(
         F.lit("ext").alias("source"), "order_id", "craftsman_id", "product_id", "customer_id",
         F.lit("customer").alias("missing"))
     return s2_orphans.unionByName(s3_orphans).unionByName(ext_orphans)

@@ -20,8 +20,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, location: str, schema) -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
-    return spark.read.schema(schema).parquet(location)
+    """Read one table with its declared schema; a file without one of the declared columns is an error."""
+    declared = spark.read.schema(schema).parquet(location)
+    missing = set(declared.columns) - set(spark.read.parquet(location).columns)
+    if missing:
+        raise ValueError(f"{location} lacks the columns {sorted(missing)}")
+    return declared
 
 
 def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> None:

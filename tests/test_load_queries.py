@@ -1,5 +1,7 @@
 """Staging and load queries against their reference SQL."""
 
+import datetime as dt
+
 import pytest
 
 from loomstar import jobs
@@ -37,7 +39,7 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name, sql):
 def test_whole_load_matches_reference_sql(spark, data_dir, scratch, folder):
     tables = f"{data_dir}/{folder}"
     con = duckdb_over(tables)
-    result = jobs.run_load(spark, tables, out_dir=scratch)
+    result = jobs.run_load(spark, tables, dt.datetime(2025, 1, 6, 3, 0), out_dir=scratch)
     assert_matches_sql(result.star.f_order, con, load.UPSERT_ORDERS_SQL)
     assert_matches_sql(result.star.d_customer, con, load.UPSERT_CUSTOMERS_SQL)
     assert_matches_sql(result.star.d_craftsman, con, load.UPSERT_CRAFTSMEN_SQL)
@@ -49,10 +51,8 @@ def test_whole_load_matches_reference_sql(spark, data_dir, scratch, folder):
 
 
 def test_repeated_load_changes_nothing(spark, data_dir, scratch):
-    import datetime as dt
-
     tables = f"{data_dir}/sf0.001"
-    first = jobs.run_load(spark, tables, out_dir=f"{scratch}/first")
+    first = jobs.run_load(spark, tables, dt.datetime(2025, 1, 6, 3, 0), out_dir=f"{scratch}/first")
     # The second load reads the sources again and the star the first load wrote.
     from loomstar.plans.load import run_load
     from loomstar.sources.tables import read_sources

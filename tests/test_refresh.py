@@ -1,14 +1,16 @@
 """The incremental refresh: full rebuild, repeat runs, recovery and agreement with a full rebuild."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomstar import jobs
 from loomstar.plans import refresh
 from loomstar.plans.report import monthly_customer_report, report_as_of
-from loomstar.schemas import REPORT_SCHEMA, REPORT_VALUE_COLUMNS, WATERMARK_SCHEMA
-from loomstar.sources.tables import read_star, reset_table, scan_table
+from loomstar.schemas import REPORT_SCHEMA, REPORT_VALUE_COLUMNS, STAR_SCHEMAS, WATERMARK_SCHEMA
+from loomstar.sources.tables import Star, read_star, reset_table, scan_table
 
 from .oracle import assert_matches_sql, duckdb_over
 
@@ -71,3 +73,30 @@ def test_rerun_after_stop_before_log_write_gives_same_report(spark, data_dir, sc
     first = scan_table(spark, f"{scratch}/report1", REPORT_SCHEMA)
     second = scan_table(spark, f"{scratch}/report2", REPORT_SCHEMA)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_quarantined_rebuild_removes_the_outdated_row(spark, scratch):
+    """Invented star: one typed order is reported, then two orders of a product without a type arrive."""
+    early, late, day = dt.datetime(2024, 11, 1), dt.datetime(2024, 12, 10), dt.date(2024, 10, 5)
+
+    def table(name, rows):
+        return spark.createDataFrame(rows, STAR_SCHEMAS[name])
+
+    person = ("A B", "street", dt.date(1990, 1, 1), "a@example.com")
+    star = Star(
+        table("f_order", [(k, p, 1, 1, day, None, "created", t) for k, p, t in ((1, 1, early), (2, 2, late), (3, 2, late))]),
+        table("d_customer", [(1, *person, early)]), table("d_craftsman", [(1, *person, early)]),
+        table("d_product", [(1, "cup", "blue", "glass", Decimal("5.00"), early), (2, "mug", "red", None, Decimal("7.00"), early)]))
+    report_as_of(star, WATERMARK).write.parquet(f"{scratch}/report0")
+    assert scan_table(spark, f"{scratch}/report0", REPORT_SCHEMA).count() == 1
+    spark.createDataFrame([(1, WATERMARK)], WATERMARK_SCHEMA).write.parquet(f"{scratch}/log")
+    refresh.refresh_report(spark, star, f"{scratch}/report0", f"{scratch}/log", f"{scratch}/report1", f"{scratch}/bad")
+    assert scan_table(spark, f"{scratch}/report1", REPORT_SCHEMA).count() == 0
+    assert [row["id"] for row in spark.read.parquet(f"{scratch}/bad").collect()] == [1]
+    assert refresh.report_consistency_check(star, WATERMARK).count() == 0
+
+
+def test_missing_column_stops_the_read(spark, scratch):
+    spark.createDataFrame([(1, WATERMARK)], "id long, loaded timestamp").write.parquet(f"{scratch}/log")
+    with pytest.raises(ValueError, match="load_dttm"):
+        scan_table(spark, f"{scratch}/log", WATERMARK_SCHEMA)
