@@ -18,17 +18,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar.operators.star import customer_rows, priced_facts
 from loomstar.operators.star import star_order_lines as _star_order_lines
-from loomstar.plans import analytics, approx, identity, load, quality, refresh, report, staging
-from loomstar.schemas import CUSTOMER_KEY, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
+from loomstar.plans import analytics, approx, identity, load, quality, refresh, report, stages, staging
+from loomstar.schemas import CUSTOMER_KEY, ORDER_EXTRACTS, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
 from loomstar.session import new_run_dir
 from loomstar.sources import conform
-from loomstar.sources.tables import read_sources, read_star, reset_table, scan_table, table_path
+from loomstar.sources.tables import read_sources, read_star, reset_table, scan_table, table_path, write_table
 
 # Defaults for the bundled marketplace snapshot (see module docstring).
 DEFAULT_LOAD_TS = dt.datetime(2025, 1, 6, 3, 0, 0)
 DEFAULT_WATERMARK = dt.datetime(2024, 12, 1, 0, 0, 0)
-DEFAULT_LAST_REFRESH = dt.datetime(2024, 12, 15, 23, 59, 59)
 DEFAULT_AS_OF = dt.date(2024, 12, 15)
 
 
@@ -71,7 +71,8 @@ def customer_lifetime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_report_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.report_violations(report.monthly_customer_report(read_star(spark, tables_dir)))
+    star = read_star(spark, tables_dir)
+    return quality.report_violations(report.report_rows(priced_facts(star), customer_rows(star)))
 
 
 def star_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,6 +105,11 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_customers_by_spend(read_star(spark, tables_dir))
 
 
+def craftsman_stage_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    extracts = scan_table(spark, table_path(tables_dir, "order_extracts"), ORDER_EXTRACTS)
+    return stages.craftsman_stage_times(read_sources(spark, tables_dir), extracts)
+
+
 def open_order_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return analytics.open_order_backlog(_facts(spark, tables_dir), as_of)
 
@@ -299,8 +305,13 @@ def affected_customers(spark: SparkSession, tables_dir: str, watermark=DEFAULT_W
     return refresh.affected_customers(read_star(spark, tables_dir), watermark)
 
 
-def advance_watermark(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:
-    return refresh.advance_watermark(read_star(spark, tables_dir), watermark)
+def advance_watermark(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK,
+                      log_path: str | None = None) -> DataFrame:
+    """Move the log at ``log_path`` on, or a new log that starts from ``watermark``."""
+    if log_path is None:
+        log_path = f"{new_run_dir(spark, 'watermark')}/load_dates_customers_report_datamart"
+        write_table(spark.createDataFrame([(1, watermark)], WATERMARK_SCHEMA), log_path)
+    return refresh.advance_watermark(spark, read_star(spark, tables_dir), log_path)
 
 
 def report_upsert_actions(spark: SparkSession, tables_dir: str, watermark=DEFAULT_WATERMARK) -> DataFrame:

@@ -3,9 +3,10 @@
 Every measure is a built-in aggregate that Spark computes partially on the map
 side before the shuffle: sums and counts, the exact median (``percentile``
 keeps a value-to-count map, so its memory grows with distinct durations, not
-with rows) and the most frequent category and craftsman (``mode`` with a
-deterministic tie-break, again a value-to-count map). A key that holds a third
-of all rows therefore never has to be gathered in one task.
+with rows) and the most frequent category (``mode`` with a deterministic
+tie-break, again a map with one entry per category). Craftsmen grow with the data,
+so the most frequent one comes from grouped counts that can spill. A key that holds
+a third of all rows therefore never has to be gathered in one task.
 """
 
 from __future__ import annotations
@@ -31,29 +32,25 @@ def most_frequent_text(value_col: str) -> Column:
     return F.when(winner == F.lit("1"), F.lit(None).cast("string")).otherwise(F.substring(winner, 2, 1 << 30))
 
 
-def most_frequent_id(value_col: str) -> Column:
-    """The id with the most rows, ties going to the smallest. Ids here come from a join, so never NULL."""
-    return F.mode(F.col(value_col), True)
+def most_frequent_ids(lines: DataFrame, keys: list[str], value_col: str, name: str) -> DataFrame:
+    """Per ``keys`` the id with the most rows, ties going to the smallest. Ids here come from a join, so never NULL."""
+    counts = lines.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(F.max_by(value_col, F.struct("_n", -F.col(value_col))).alias(name))
 
 
 def spend_sum() -> Column:
     return F.sum("product_price").alias("_spend")
 
 
-def measure_aggregates(top_category: bool = True, top_craftsman: bool = True, statuses: bool = True) -> list[Column]:
-    aggs = [
+def measure_aggregates() -> list[Column]:
+    return [
         spend_sum(),
         F.count("product_price").alias("_n_priced"),
         F.count("order_id").alias("count_order"),
         F.percentile("diff_days", F.lit(0.5)).alias("_median"),
+        most_frequent_text("product_type").alias("top_product_category"),
+        *status_aggregates(),
     ]
-    if top_category:
-        aggs.append(most_frequent_text("product_type").alias("top_product_category"))
-    if top_craftsman:
-        aggs.append(most_frequent_id("craftsman_id").alias("top_craftsman"))
-    if statuses:
-        aggs += status_aggregates()
-    return aggs
 
 
 def status_aggregates() -> list[Column]:
@@ -82,7 +79,9 @@ def median_column() -> Column:
 
 def report_measures(lines: DataFrame, keys: list[str], rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
     """All report measures per ``keys`` from order lines (price, type, craftsman, status, diff_days)."""
-    agg = lines.groupBy(*keys).agg(*measure_aggregates())
+    tops = most_frequent_ids(lines, keys, "craftsman_id", "top_craftsman")
+    # Both sides are grouped by the keys already, so this join shuffles nothing more.
+    agg = lines.groupBy(*keys).agg(*measure_aggregates()).join(tops, keys, "left")
     return agg.select(
         *keys,
         *money_columns(rate),

@@ -60,6 +60,11 @@ def customer_rows(star: Star, with_stamp: bool = False) -> DataFrame:
     return star.d_customer.select(*cols)
 
 
+def of_known_customers(rows: DataFrame, star: Star) -> DataFrame:
+    """Rows whose customer exists. Meant for rows already grouped by customer: raw lines of one buyer would meet here."""
+    return rows.join(star.d_customer.select("customer_id"), "customer_id", "left_semi")
+
+
 def star_order_lines(star: Star) -> DataFrame:
     """One row per fact that reaches all three dimensions, with duration, month and the four stamps."""
     lines = priced_facts(star, with_stamps=True).join(customer_rows(star, with_stamp=True), "customer_id", "inner")

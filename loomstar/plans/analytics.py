@@ -21,7 +21,7 @@ from loomstar.functions.scalars import (
 from loomstar.operators.aggregates import (
     median_column, most_frequent_text, status_aggregates,
 )
-from loomstar.operators.star import priced_facts
+from loomstar.operators.star import of_known_customers, priced_facts
 from loomstar.schemas import OPEN_STATUSES, STATUS_DONE
 from loomstar.sources.tables import Star
 
@@ -79,12 +79,13 @@ def product_type_monthly(star: Star) -> DataFrame:
 
 def monthly_platform_revenue(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
     """Marketplace totals per month. The fee sums the report's per-customer rounded fees."""
-    lines = report_lines(star)
-    per_customer = lines.groupBy("customer_id", "report_period").agg(
+    pairs = of_known_customers(priced_facts(star).groupBy("customer_id", "report_period", "craftsman_id").agg(
         F.sum("product_price").alias("_spend"),
         F.count(F.lit(1)).alias("_n"),
         count_where(status_is("order_status", STATUS_DONE)).alias("_done"),
-    )
+    ), star)
+    per_customer = pairs.groupBy("customer_id", "report_period").agg(
+        F.sum("_spend").alias("_spend"), F.sum("_n").alias("_n"), F.sum("_done").alias("_done"))
     totals = per_customer.groupBy("report_period").agg(
         F.sum("_spend").cast("decimal(25,2)").alias("gross"),
         F.sum(to_money(apply_rate(F.col("_spend"), rate))).cast("decimal(25,2)").alias("platform_money"),
@@ -92,7 +93,7 @@ def monthly_platform_revenue(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> D
         F.count(F.lit(1)).alias("n_customers"),
         F.sum("_done").alias("count_order_done"),
     )
-    craftsmen = lines.groupBy("report_period").agg(F.count_distinct("craftsman_id").alias("n_craftsmen"))
+    craftsmen = pairs.groupBy("report_period").agg(F.count_distinct("craftsman_id").alias("n_craftsmen"))
     return totals.join(craftsmen, "report_period").select(
         "report_period", "gross", "platform_money", "count_order", "n_customers", "n_craftsmen", "count_order_done"
     )
@@ -100,8 +101,8 @@ def monthly_platform_revenue(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> D
 
 def customer_cohorts(star: Star) -> DataFrame:
     """Retention by first-order month: active members and their spend in each later month."""
-    lines = report_lines(star)
-    monthly = lines.groupBy("customer_id", "report_period").agg(F.sum("product_price").alias("_spend"))
+    monthly = of_known_customers(priced_facts(star).groupBy("customer_id", "report_period").agg(
+        F.sum("product_price").alias("_spend")), star)
     per_customer = Window.partitionBy("customer_id")
     with_cohort = monthly.withColumn("cohort", F.min("report_period").over(per_customer)).withColumn(
         "months_since", months_between_periods("report_period", "cohort")
@@ -176,8 +177,8 @@ def completion_time_by_craftsman(f_order: DataFrame) -> DataFrame:
 
 def repeat_buyers_by_craftsman(star: Star) -> DataFrame:
     """Per craftsman: buyers, and buyers who came back in a second month."""
-    lines = report_lines(star)
-    months = lines.select("craftsman_id", "customer_id", "report_period").distinct()
+    months = of_known_customers(
+        priced_facts(star).select("craftsman_id", "customer_id", "report_period").distinct(), star)
     per_pair = months.groupBy("craftsman_id", "customer_id").agg(F.count(F.lit(1)).alias("_months"))
     agg = per_pair.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("n_customers"), count_where(F.col("_months") >= 2).alias("n_repeat")
@@ -185,10 +186,6 @@ def repeat_buyers_by_craftsman(star: Star) -> DataFrame:
     return agg.withColumn("repeat_share", (F.col("n_repeat") / F.col("n_customers")).cast("double"))
 
 
-def monthly_fact_counts(f_order: DataFrame) -> DataFrame:
-    return f_order.withColumn("report_period", month_label("order_created_date"))
-
-
 REPORT_LINES_SQL = """
 lines AS (
     SELECT f.order_id, f.customer_id, f.craftsman_id, f.product_id, p.product_price, p.product_type,

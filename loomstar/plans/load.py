@@ -23,16 +23,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import all_not_null, any_null, differs
 from loomstar.operators.keys import assign_dense_ids, max_id
 from loomstar.operators.merge import ACTION, INSERT, UNCHANGED, UNTOUCHED, UPDATE, merge_upsert, pick_winners
+from loomstar.plans.staging import orphan_source_orders
 from loomstar.schemas import (
     CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_MATCH_KEY, ORDER_RECORD, PRODUCT_KEY, RECORD_COLUMNS, STAR_SCHEMAS,
 )
+from loomstar.session import stored
 from loomstar.sources.conform import stage_source_orders
 from loomstar.sources.tables import Sources, Star, scan_table, table_path
 
@@ -224,38 +225,29 @@ class LoadResult:
     merge_counts: DataFrame
 
 
-MERGE_COUNT_COLUMNS = ["target", "n_inserted", "n_updated", "n_unchanged", "n_untouched", "n_rejected"]
-
-
-def _counts_row(merged: DataFrame, target: str) -> DataFrame:
-    a = F.col(ACTION)
-    return merged.agg(
-        F.lit(target).alias("target"),
-        F.count_if(a == F.lit(INSERT)).alias("n_inserted"),
-        F.count_if(a == F.lit(UPDATE)).alias("n_updated"),
-        F.count_if(a == F.lit(UNCHANGED)).alias("n_unchanged"),
-        F.count_if(a == F.lit(UNTOUCHED)).alias("n_untouched"),
-    )
+ACTION_COUNTS = "target string, n_inserted long, n_updated long, n_unchanged long, n_untouched long"
 
 
 def _write_merged(merged: DataFrame, target: str, out_dir: str, spark: SparkSession):
-    """Write one merged table and its action counts; return (table read back, counts read back)."""
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    merged.drop(ACTION).write.mode("overwrite").parquet(table_path(out_dir, target))
-    _counts_row(merged, target).write.mode("overwrite").parquet(table_path(out_dir, f"_counts_{target}"))
-    merged.unpersist()
+    """Write one merged table, counting its merge actions on the way; return (table read back, counts)."""
+    actions = [INSERT, UPDATE, UNCHANGED, UNTOUCHED]
+    seen = Observation()
+    counted = merged.observe(seen, *[F.count_if(F.col(ACTION) == F.lit(a)).alias(a) for a in actions])
+    counted.drop(ACTION).write.mode("overwrite").parquet(table_path(out_dir, target))
     table = scan_table(spark, table_path(out_dir, target), STAR_SCHEMAS[target])
-    counts = spark.read.parquet(table_path(out_dir, f"_counts_{target}"))
-    return table, counts
+    return table, spark.createDataFrame([(target, *[seen.get[a] for a in actions])], ACTION_COUNTS)
 
 
 def run_dimension_load(spark: SparkSession, staged: DataFrame, star: Star, load_ts, out_dir: str,
                        touch_unchanged: bool = False):
-    """Upsert the three dimensions; returns (dims as written, counts, candidates)."""
+    """Upsert the three dimensions; returns (dims as written, counts, candidates).
+
+    Candidates are written once: the merges and the rejects both read them.
+    """
     cands = {
-        "customer": candidate_customers(staged),
-        "craftsman": candidate_craftsmen(staged),
-        "product": candidate_products(staged),
+        "customer": stored(candidate_customers(staged), "candidates"),
+        "craftsman": stored(candidate_craftsmen(staged), "candidates"),
+        "product": stored(candidate_products(staged), "candidates"),
     }
     d_craftsman, c1 = _write_merged(
         upsert_craftsmen(star.d_craftsman, cands["craftsman"].drop("n_versions"), load_ts, touch_unchanged),
@@ -270,7 +262,8 @@ def run_dimension_load(spark: SparkSession, staged: DataFrame, star: Star, load_
 
 
 def stage_to(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
-    """Write the staged records once; every later step reads this copy."""
+    """Write the staged records once, which every later step reads, and beside them the orders without a parent row."""
+    orphan_source_orders(sources).write.mode("overwrite").parquet(table_path(out_dir, "orphan_orders"))
     stage_source_orders(sources).write.mode("overwrite").parquet(table_path(out_dir, "staged_orders"))
     return scan_table(spark, table_path(out_dir, "staged_orders"), ORDER_RECORD)
 
@@ -281,8 +274,8 @@ def run_load(spark: SparkSession, sources: Sources, star: Star, load_ts, out_dir
     staged = stage_to(spark, sources, out_dir)
     (d_craftsman, d_product, d_customer), dim_counts, cands = run_dimension_load(
         spark, staged, star, load_ts, out_dir, touch_unchanged)
-    resolved = resolve_records(staged, d_craftsman, d_customer, d_product)
-    kept = kept_facts(staged_facts(resolved))
+    resolved = stored(resolve_records(staged, d_craftsman, d_customer, d_product), "resolved-orders")
+    kept = stored(kept_facts(staged_facts(resolved)), "kept-facts")
     f_order, fact_counts = _write_merged(upsert_orders(star.f_order, kept, load_ts, touch_unchanged),
                                          "f_order", out_dir, spark)
     rejects = dimension_rejects(staged, cands["customer"], cands["craftsman"], cands["product"]).unionByName(

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from loomstar.functions.scalars import PLATFORM_FEE_RATE, stamp_literal
 from loomstar.operators.aggregates import report_measures, top_per_group
 from loomstar.operators.keys import assign_dense_ids
-from loomstar.operators.star import all_stamps_at_most, customer_rows, priced_facts
-from loomstar.schemas import REPORT_COLUMNS, REPORT_KEY
+from loomstar.operators.star import all_stamps_at_most, customer_rows, of_known_customers, priced_facts
+from loomstar.schemas import REPORT_COLUMNS
 from loomstar.sources.tables import Star
 
 MONTH_KEY = ["customer_id", "report_period"]
@@ -69,11 +69,11 @@ def customer_monthly_measures(star: Star, rate: Decimal = PLATFORM_FEE_RATE) ->
 
 
 def median_completion_days(star: Star) -> DataFrame:
-    lines = priced_facts(star).join(customer_rows(star).select("customer_id"), "customer_id", "inner")
-    return lines.groupBy(*MONTH_KEY).agg(
+    medians = priced_facts(star).groupBy(*MONTH_KEY).agg(
         F.percentile("diff_days", F.lit(0.5)).cast("decimal(10,1)").alias("median_time_order_completed"),
         F.count("diff_days").alias("n_completed"),
     )
+    return of_known_customers(medians, star)
 
 
 def status_counts(star: Star) -> DataFrame:
@@ -130,10 +130,6 @@ def customer_lifetime_report(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> D
     )
 
 
-def report_key_columns() -> list[str]:
-    return list(REPORT_KEY)
-
-
 # Reference SQL (DuckDB dialect) stating what the report queries return, over
 # tables registered under their own names. Money is rounded half up in integer
 # cents: sign(s) * ((2|s| + n) // 2n) is the half-up quotient of s cents over n.

@@ -46,6 +46,10 @@ CUSTOMER = [
 ORDER_RECORD = T.StructType(_fields(ORDER + CRAFTSMAN + PRODUCT + CUSTOMER))
 RECORD_COLUMNS = ORDER_RECORD.fieldNames()
 
+#: One version of an order, as a nightly extract of its source first showed it.
+ORDER_EXTRACTS = ("order_id long, source_table string, extract_date date, order_completion_date date, "
+                  "order_status string")
+
 # Source tables, as the load reads them.
 SOURCE_SCHEMAS = {
     "s1_craft_market_wide": ORDER_RECORD,

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every loomstar session should carry. UTC keeps date and timestamp
 # arithmetic identical on every executor; ANSI mode makes decimal overflow and
-# bad casts fail loudly instead of turning into NULL.
+# bad casts fail loudly instead of turning into NULL. A skewed join is split even if
+# the grouping after it then needs a shuffle of its own.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loomstar.operators.aggregates import most_frequent_id, most_frequent_text, report_measures
+from loomstar.operators.aggregates import most_frequent_ids, most_frequent_text, report_measures
 from loomstar.operators.keys import assign_dense_ids
 from loomstar.operators.merge import RepeatedKeyError, assert_unique, merge_upsert, pick_winners
 
@@ -24,7 +24,7 @@ def test_most_frequent_text_ties_nulls_and_case(spark):
 
 def test_most_frequent_id_prefers_smallest_on_ties(spark):
     df = spark.createDataFrame([(1, 30), (1, 20), (1, 30), (1, 20), (2, 5)], "k int, v long").repartition(2)
-    assert dict(df.groupBy("k").agg(most_frequent_id("v").alias("m")).collect()) == {1: 20, 2: 5}
+    assert dict(most_frequent_ids(df, ["k"], "v", "m").collect()) == {1: 20, 2: 5}
 
 
 def _lines(spark, prices, statuses=None, diffs=None):
