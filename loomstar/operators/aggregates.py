@@ -77,6 +77,13 @@ def median_column() -> Column:
     return F.col("_median").cast("decimal(10,1)").alias("median_time_order_completed")
 
 
+def spend_measures(lines: DataFrame, keys: list[str], rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
+    """Only the money measures and the order count per ``keys``."""
+    agg = lines.groupBy(*keys).agg(
+        spend_sum(), F.count("product_price").alias("_n_priced"), F.count("order_id").alias("count_order"))
+    return agg.select(*keys, *money_columns(rate), "count_order")
+
+
 def report_measures(lines: DataFrame, keys: list[str], rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
     """All report measures per ``keys`` from order lines (price, type, craftsman, status, diff_days)."""
     tops = most_frequent_ids(lines, keys, "craftsman_id", "top_craftsman")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import days_between, month_label
 from loomstar.plans.report import MONTH_KEY
-from loomstar.operators.aggregates import report_measures
-from loomstar.operators.star import priced_facts
+from loomstar.operators.aggregates import spend_measures
+from loomstar.operators.star import of_known_customers, priced_facts
 from loomstar.sources.tables import Star
 
 # Relative standard deviation asked of HyperLogLog++: 0.4% keeps a 2% error
@@ -60,8 +60,7 @@ def approx_heavy_craftsmen(f_order: DataFrame, report_share: float = 0.0075) ->
 
 def approx_spend_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of monthly customer spend, per month."""
-    measures = report_measures(priced_facts(star), MONTH_KEY)
-    spend = measures.join(star.d_customer.select("customer_id"), "customer_id", "left_semi").where(
+    spend = of_known_customers(spend_measures(priced_facts(star), MONTH_KEY), star).where(
         F.col("customer_money_spend").isNotNull())
     agg = spend.groupBy("report_period").agg(
         F.percentile_approx("customer_money_spend", [0.5, 0.9, 0.99], accuracy).alias("_q"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import PLATFORM_FEE_RATE, stamp_literal
-from loomstar.operators.aggregates import report_measures, top_per_group
+from loomstar.operators.aggregates import report_measures, spend_measures, top_per_group
 from loomstar.operators.keys import assign_dense_ids
 from loomstar.operators.star import all_stamps_at_most, customer_rows, of_known_customers, priced_facts
 from loomstar.schemas import REPORT_COLUMNS
@@ -63,8 +63,7 @@ def report_as_of(star: Star, watermark) -> DataFrame:
 
 
 def customer_monthly_measures(star: Star, rate: Decimal = PLATFORM_FEE_RATE) -> DataFrame:
-    measures = report_measures(priced_facts(star), MONTH_KEY, rate)
-    known = measures.join(star.d_customer.select("customer_id"), "customer_id", "left_semi")
+    known = of_known_customers(spend_measures(priced_facts(star), MONTH_KEY, rate), star)
     return known.select(*MONTH_KEY, "customer_money_spend", "platform_money", "count_order", "avg_price_order")
 
 
