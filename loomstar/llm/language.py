@@ -43,12 +43,27 @@ class LanguageModel:
     start: np.ndarray
 
 
-def word_features(word: str) -> list[int]:
-    """Weight rows of a word's affixes and letter triples, and of the word itself."""
-    framed = f"<{word}>".encode()
-    grams = [framed[at:at + 3] for at in range(len(framed) - 2)]
-    affixes = [b"^" + framed[:4], b"$" + framed[-4:], b"^" + framed[:5], b"$" + framed[-5:], b"=" + framed]
-    return [crc32(feature) % WEIGHT_ROWS for feature in grams + affixes]
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight rows of the words' letter triples, where each word's triples begin, and five more rows for each word.
+
+    The five are its first and last four and five bytes, a mark for its ends included, and the word itself.
+    """
+    data = np.frombuffer(f"<{'><'.join(words)}>".encode(), np.uint8).astype(np.uint64)
+    begin = np.flatnonzero(data == ord("<"))
+    end = np.append(begin[1:], len(data))
+
+    def rows(kind: int, parts: list[np.ndarray]) -> np.ndarray:
+        code = np.uint64(kind << 40) + sum(part << np.uint64(8 * place) for place, part in enumerate(parts))
+        return (code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64) % WEIGHT_ROWS
+
+    inside = np.ones(len(data), bool)
+    inside[end - 1] = inside[end - 2] = False
+    triples = rows(0, [data[:-2], data[1:-1], data[2:]])[inside[:-2]]
+    head = [np.where(begin + at < end, data[np.minimum(begin + at, end - 1)], 0) for at in range(5)]
+    tail = [np.where(end - 1 - at >= begin, data[np.maximum(end - 1 - at, begin)], 0) for at in range(5)]
+    itself = np.fromiter((crc32(word.encode()) for word in words), np.uint64, len(words))
+    others = [rows(1, head[:4]), rows(2, tail[:4]), rows(3, head), rows(4, tail), rows(5, [itself])]
+    return triples, begin - 2 * np.arange(len(begin)), np.stack(others, axis=1)
 
 
 class WordScores(dict):
@@ -65,10 +80,9 @@ class WordScores(dict):
             if len(self) + len(new) > self.keep:
                 self.clear()
                 self.table, new = self.table[:0], list(dict.fromkeys(words))
-            features = [word_features(word) for word in new]
-            lengths = np.fromiter(map(len, features), np.int64, len(features))
-            rows = self.model.weights[np.concatenate([np.array(f) for f in features])]
-            scores = np.add.reduceat(rows, np.cumsum(lengths) - lengths, axis=0)
+            triples, begin, others = word_features(new)
+            weights = self.model.weights
+            scores = np.add.reduceat(weights[triples], begin, axis=0) + weights[others].sum(axis=1)
             self.update(zip(new, range(len(self.table), len(self.table) + len(new)), strict=True))
             self.table = np.concatenate((self.table, scores))
         return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
@@ -147,14 +161,15 @@ def fit_chain(texts: list[tuple[str, str]], steps: int = 30, sequence_words: int
     truth = np.repeat([stretches[at][1] for at in order], half).reshape(-1, sequence_words)
     known = {word: at for at, word in enumerate(dict.fromkeys(words))}
     at_word = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    features = [word_features(word) for word in known]
-    lengths = np.fromiter(map(len, features), np.int64, len(features))
-    flat, owner = np.concatenate([np.array(f) for f in features]), np.repeat(np.arange(len(known)), lengths)
+    triples, begin, others = word_features(list(known))
+    flat = np.concatenate((triples, others.ravel()))
+    owner = np.concatenate((np.repeat(np.arange(len(known)), np.diff(begin, append=len(triples))),
+                            np.repeat(np.arange(len(known)), others.shape[1])))
     wanted = np.eye(k)[truth]
     wanted_pairs = np.bincount((truth[:, :-1] * k + truth[:, 1:]).ravel(), minlength=k * k).reshape(k, k)
     seen_weights, seen_change = np.full_like(weights, 1e-6), np.full_like(change, 1e-6)
     for _ in range(steps):
-        scores = np.add.reduceat(weights[flat], np.cumsum(lengths) - lengths, axis=0)[at_word]
+        scores = (np.add.reduceat(weights[triples], begin, axis=0) + weights[others].sum(axis=1))[at_word]
         found, found_pairs = pair_expectations(scores.reshape(*truth.shape, k), change)
         miss = (wanted - found).reshape(-1, k)
         by_word = np.stack([np.bincount(at_word, miss[:, j], len(known)) for j in range(k)], axis=1)
