@@ -1,20 +1,19 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-A suffix array sorts all suffixes of a corpus, so that repeated passages begin side by
-side. Here only suffixes at minimisers are kept: word positions whose next few words
-have the smallest hash among nearby positions. The choice depends on the words alone,
-so two copies of a passage keep the same positions. The suffixes are sorted over all
-partitions, neighbours are compared, and each match is extended to the right and to the
-left, word by word, as far as the next kept suffixes take over.
-
-A suffix is sorted by a hash of its first words, then by the words that follow and those
-before, for which one byte of each word's hash stands. A passage's end may therefore be
-one word too late, once in 256 ends. Its first words are compared by a 64-bit hash.
-
-Every passage of at least ``least_words`` words that stands in two documents is found,
-also where thousands share it: such suffixes are spread over partitions, and the few rows
-at partition borders are compared once more. Passages repeated only within one document
-do not count. Rows without doc_id are left out; null or short texts have no passages.
+"""Passages that several documents share, by sparse suffixes.
+
+Two documents share a passage of ``least_words`` words if one of them has a window of so
+many words that the other has too. Windows are not compared one by one: each belongs to
+the suffix that begins at its minimiser, the word position in it whose next few words
+have the smallest hash. The choice depends on the window's words alone, so equal windows
+belong to suffixes that begin with the same words. One row a suffix holds its windows'
+hashes, and only suffixes whose first words another document has too are looked into.
+
+Every window that stands in two documents is found, whatever surrounds it, also where
+thousands share it or its stock phrases, and however often one document repeats it. Groups
+are only ever counted, never compared pair by pair, so none has to fit in one task.
+
+Passages repeated only within one document do not count. Rows without doc_id are left out;
+null or short texts have no passages. First words are compared by 64-bit hashes, windows that
+share them and their place around them by 32-bit ones.
 """
 
 from __future__ import annotations
@@ -25,74 +24,52 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstar.session import stored
 
-SUFFIX = "doc_id long, at int, key long, right binary, left binary"
-MATCH = f"{SUFFIX}, start int, end int, other_id long"
-#: Words whose hash decides whether a position is kept.
+SUFFIX = "doc_id long, key long, start int, lead int, windows binary"
+#: Words whose hash decides which suffix a window belongs to.
 GRAM_WORDS = 8
-#: A suffix is compared with so many before it in the sorted order.
-NEIGHBOURS = 3
+#: Bytes kept of a window's hash; the suffix's key and its place in the window also tell windows apart.
+WINDOW_BYTES = 4
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def run_hash(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of ``length`` consecutive words from each of ``starts``."""
-    total = np.zeros(len(starts), np.uint64)
-    for k in range(length):
-        total = total * FACTOR + words[starts + k]
+def run_sums(words: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` consecutive words their sum, weighted by powers of ``FACTOR``."""
+    if length == 1:
+        return words
+    half = length // 2
+    part = run_sums(words, half)
+    total = part[:-half] * np.uint64(pow(int(FACTOR), half, 1 << 64)) + part[half:]
+    return total[:-1] * FACTOR + words[length - 1:] if length % 2 else total
+
+
+def run_hash(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` consecutive words."""
+    total = run_sums(words, length)
     return (total ^ total >> np.uint64(29)) * FACTOR
 
 
 def suffixes(text: str, key_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-    """Kept positions, hashes of their first words, and one byte for each word after and before those."""
+    """Each suffix's hash of its first words, its first window and its place there; then the hashes of all windows."""
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.encode().split()), np.uint64)
     if len(words) < least_words:
         return None
-    reach = least_words - key_words
-    order = run_hash(words, np.arange(len(words) - GRAM_WORDS + 1), GRAM_WORDS)
-    windows = sliding_window_view(order, reach + 1)
-    kept = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    kept = kept[kept <= len(words) - key_words]
-    marks = np.zeros(len(words) + 2 * reach, np.uint8)
-    marks[reach:-reach] = np.maximum(words >> np.uint64(56), np.uint64(1))
-    around = np.arange(reach)
-    return (kept, run_hash(words, kept, key_words), marks[kept[:, None] + reach + key_words + around],
-            marks[kept[:, None] + reach - 1 - around])
-
-
-def fixed(rows: np.ndarray) -> pa.Array:
-    """Rows of bytes as binary values."""
-    rows = np.ascontiguousarray(rows, np.uint8)
-    return pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
-
-
-def common_start(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading bytes agree in each row; a zero, which stands beyond the text, never does."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def match_neighbours(table: pa.Table, key_words: int, least_words: int) -> pa.Table:
-    """For each sorted suffix its longest match with a close neighbour from another document, if long enough."""
-    n, reach = len(table), least_words - key_words
-    docs, at, keys = (table[name].to_numpy() for name in ("doc_id", "at", "key"))
-    right, left = (np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(n, reach) for name in ("right", "left"))
-    start, end, other = at.copy(), at.copy(), docs.copy()
-    for shift in range(1, min(NEIGHBOURS, n - 1) + 1):
-        b = np.flatnonzero((keys[shift:] == keys[:-shift]) & (docs[shift:] != docs[:-shift])) + shift
-        a = b - shift
-        before, after = common_start(left[a], left[b]), key_words + common_start(right[a], right[b])
-        for one, two in ((a, b), (b, a)):
-            better = before + after > np.maximum(end[one] - start[one], least_words - 1)
-            rows = one[better]
-            start[rows], end[rows], other[rows] = at[rows] - before[better], at[rows] + after[better], docs[two[better]]
-    for name, column in (("start", start), ("end", end)):
-        table = table.append_column(name, pa.array(column.astype(np.int32)))
-    return table.append_column("other_id", pa.array(other)).filter(pa.array(end > start))
+    order = run_hash(words, GRAM_WORDS)[:len(words) - key_words + 1]
+    choices = sliding_window_view(order, least_words - key_words + 1)
+    lead = choices.argmin(axis=1)
+    suffix = lead + np.arange(len(choices))
+    first = np.flatnonzero(np.r_[True, suffix[1:] != suffix[:-1]])
+    return run_hash(words, key_words)[suffix[first]], first, lead[first], run_hash(words, least_words)
+
+
+def in_two_documents(rows: DataFrame, by: str, *more: Column) -> DataFrame:
+    """The values of ``by`` that two documents have, with the smallest and largest doc_id and ``more`` aggregates."""
+    return (rows.groupBy(by).agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id"), *more)
+            .where("low_id < high_id"))
 
 
 def shared_passages(docs: DataFrame, least_words: int = 51, key_words: int = 25) -> DataFrame:
@@ -106,36 +83,34 @@ def shared_passages(docs: DataFrame, least_words: int = 51, key_words: int = 25)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 if found := suffixes(text, key_words, least_words):
-                    at, keys, right, left = found
+                    keys, first, lead, windows = found
+                    ends = WINDOW_BYTES * np.append(first, len(windows)).astype(np.int32)
+                    hashes = np.ascontiguousarray(windows.view(np.uint8).reshape(-1, 8)[:, -WINDOW_BYTES:])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32)), pa.array(keys.view(np.int64)),
-                         fixed(right), fixed(left)], ["doc_id", "at", "key", "right", "left"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if first:
-                yield from borders(table.slice(0, NEIGHBOURS))
-            table, first = pa.concat_tables([held, table]) if held else table, False
-            yield from match_neighbours(table, key_words, least_words).to_batches()
-            held = table.slice(max(len(table) - NEIGHBOURS, 0))
-        if held:
-            yield from borders(held)
-
-    def borders(table: pa.Table) -> list[pa.RecordBatch]:
-        for name, kind in (("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64())):
-            table = table.append_column(name, pa.nulls(len(table), kind))
-        return table.to_batches()
-
-    order = ["key", "right", "left", "doc_id", "at"]
-    kept = stored(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(keep, SUFFIX), "suffixes")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(kept.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(compare, MATCH),
-                   "suffix-matches")
-    between = (found.where("start IS NULL").select(*kept.columns).distinct()
-               .coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, MATCH))
-    spans = found.union(between).where("start IS NOT NULL").select("doc_id", "start", "end", "other_id")
+                        [pa.array(np.full(len(keys), doc_id)), pa.array(keys.view(np.int64)), pa.array(first.astype(np.int32)),
+                         pa.array(lead.astype(np.int32)),
+                         pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])],
+                        ["doc_id", "key", "start", "lead", "windows"])
+
+    # Computed for both uses: stored, all windows' hashes would take more room than the texts.
+    kept = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(keep, SUFFIX)
+    content = F.xxhash64("lead", "windows")
+    keys = in_two_documents(kept, "key", (F.min(content) == F.max(content)).alias("alike"))
+    other = F.when(F.col("doc_id") == F.col("low_id"), F.col("high_id")).otherwise(F.col("low_id")).alias("other_id")
+    # Where all suffixes with a key have the same windows, they are shared as a whole.
+    near = stored(kept.join(keys, "key").select(
+        "doc_id", "key", "start", "lead", (F.octet_length("windows") / WINDOW_BYTES).cast("int").alias("count"),
+        F.when(~F.col("alike"), F.col("windows")).alias("windows"), other), "shared-suffixes")
+    whole = near.where("windows IS NULL").select(
+        "doc_id", "start", (F.col("start") + F.col("count") + least_words - 1).alias("end"), "other_id")
+
+    hashes = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda k: F.xxhash64(
+        "key", F.col("lead") - k, F.substring("windows", WINDOW_BYTES * k + 1, F.lit(WINDOW_BYTES))))
+    single = (near.where("windows IS NOT NULL").select("doc_id", "start", F.posexplode(hashes).alias("place", "window"))
+              .select("doc_id", (F.col("start") + F.col("place")).alias("start"), "window"))
+    parts = single.join(in_two_documents(single, "window"), "window").select(
+        "doc_id", "start", (F.col("start") + least_words).alias("end"), other)
+    spans = whole.union(parts)
 
     earlier = Window.partitionBy("doc_id").orderBy("start", "end", "other_id")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

@@ -84,3 +84,14 @@ def test_copies_in_any_number_are_shared_passages(spark):
     assert sorted((row["doc_id"], row["first_word"], row["words"]) for row in found) == [(k, 0, 300) for k in range(1, 151)]
     assert {row["doc_id"] for row in shared_passages(odd_documents(spark)).collect()} == {5, 6}
     assert shared_passages(documents(spark, [])).count() == 0
+
+
+def test_passages_that_end_in_a_stock_phrase_or_repeat_within_a_document_are_found(spark):
+    phrase, passage, block = words(30, 45), words(31, 10), words(32, 60)
+    texts = [f"{words(100 + k, 60)} {phrase} {words(1100 + k, 60)}" for k in range(400)]
+    for k in range(0, 400, 40):
+        texts[k] = f"{words(100 + k, 60)} {words(2000 + k, 10)} {phrase} {words(1100 + k, 60)}"
+        texts[k + 20] = f"{words(3000 + k, 60)} {words(2000 + k, 10)} {phrase} {words(4000 + k, 60)}"
+    texts += [" ".join(f"{block} {words(5000 + k, 3)}" for k in range(20)), f"{passage} {block}"]
+    found = {(row["doc_id"], row["first_word"], row["words"]) for row in shared_passages(documents(spark, texts)).collect()}
+    assert found == ({(k + 1, 60, 55) for k in range(0, 400, 20)} | {(401, 63 * k, 60) for k in range(20)} | {(402, 10, 60)})
