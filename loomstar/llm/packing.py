@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
+import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +35,12 @@ PIECE_COLUMNS = "doc_id long, start long, length int, doc_tokens long, ids binar
 
 
 def read_encoding(rank_file: str) -> tiktoken.Encoding:
-    """The byte-pair vocabulary of ``rank_file``, without special tokens: their names in a text are ordinary text."""
+    """The byte-pair vocabulary of ``rank_file``, with the added tokens of the tokenizer's JSON file beside it."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = 1024, end_id: int = 0) -> DataFrame:
@@ -43,12 +48,13 @@ def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = 1024, e
 
     Gives doc_id, start (the document's ids before the piece), length, doc_tokens (all ids of the
     document) and ids (little-endian unsigned 32-bit integers). ``rank_file`` is a byte-pair
-    vocabulary as lines of base64 token and rank, at the same path on every executor.
+    vocabulary as lines of base64 token and rank, at the same path on every executor. The name of an
+    added token in a text, such as ``<|endoftext|>``, becomes that token's id.
     """
     step = 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = read_encoding(rank_file).encode_ordinary
+        encode = partial(read_encoding(rank_file).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
