@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from loomstar.operators.keys import assign_dense_ids
 
 PASSAGE_END = r"\n|(?<=[.!?]) "
-LANE_BITS = 15
-LANES_IN_WORD = 4
-#: Two hashes of a passage give 2 x 15 words with four lanes each.
+#: No text has so many passages that a lane of this width overflows.
+LANE_BITS = 30
+LANES_IN_WORD = 2
+#: Two hashes of a passage give 2 x 30 words with two lanes each.
 WORDS = 2 * LANE_BITS
 FIRST_LANE = (1 << LANE_BITS) - 1
 ONE_IN_EACH_LANE = sum(1 << LANE_BITS * lane for lane in range(LANES_IN_WORD))

@@ -2,7 +2,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from loomstar.llm.fingerprints import add_fingerprints, compare_with_edits, passage_sums, remove_passages
+from loomstar.llm.fingerprints import add_fingerprints, compare_with_edits, likeness, passage_sums, remove_passages
 from tests.llm.rows import documents, odd_documents, words
 
 
@@ -31,6 +31,14 @@ def test_edited_texts_and_likeness(spark):
     assert found[10]["near_next"] == 1
 
 
+def test_likeness_of_texts_with_very_many_passages(spark):
+    one, other = ("\n".join(f"{name}{k}" for k in range(70_000)) for name in "ab")
+    rows = spark.createDataFrame([(one, other), ("same\n" * 40_000, "same\n" * 20_000)], "a string, b string")
+    sums = rows.select(passage_sums(F.col("a")).alias("a"), passage_sums(F.col("b")).alias("b"))
+    unrelated, repeated = (row[0] for row in sums.select(likeness(F.col("a"), F.col("b"))).collect())
+    assert unrelated < 0.4 and repeated > 0.999
+
+
 def test_odd_rows(spark):
     found = compare_with_edits(odd_documents(spark)).collect()
     assert len(found) == 11
