@@ -145,22 +145,25 @@ def pair_expectations(scores: np.ndarray, change: np.ndarray) -> tuple[np.ndarra
 def fit_chain(texts: list[tuple[str, str]], steps: int = 30, sequence_words: int = 32) -> LanguageModel:
     """Maximise the likelihood of the labels of (text, language) pairs by adaptive gradient steps.
 
-    Texts are cut into stretches of half a sequence, shuffled and strung together, so about every
-    second sequence changes its language.
+    Texts are cut into stretches of at most half a sequence, shuffled and strung together, each word
+    with its own label, so most sequences change their language. Every word is used, also of texts that
+    have only one; the first words fill up the last sequence. Languages without any word are left out.
     """
-    languages = sorted({language for _, language in texts})
     half = sequence_words // 2
-    stretches = [(words[at:at + half], languages.index(language)) for text, language in texts
-                 for words in [WORD.findall(text.lower())] for at in range(0, len(words) - half + 1, half)]
+    stretches = [(words[at:at + half], language) for text, language in texts
+                 for words in [WORD.findall(text.lower())] for at in range(0, len(words), half)]
+    languages = sorted({language for _, language in stretches})
     k = len(languages)
     weights, change = np.zeros((WEIGHT_ROWS, k)), np.zeros((k, k))
-    if len(stretches) < 2:
+    if not stretches:
         return LanguageModel(languages, weights, change, np.zeros(k))
-    order = np.random.default_rng(0).permutation(len(stretches))[:len(stretches) // 2 * 2]
+    order = np.random.default_rng(0).permutation(len(stretches))
     words = [word for at in order for word in stretches[at][0]]
-    truth = np.repeat([stretches[at][1] for at in order], half).reshape(-1, sequence_words)
+    filled = -(-len(words) // sequence_words) * sequence_words
+    labels = [languages.index(stretches[at][1]) for at in order for _ in stretches[at][0]]
+    truth = np.resize(labels, filled).reshape(-1, sequence_words)
     known = {word: at for at, word in enumerate(dict.fromkeys(words))}
-    at_word = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    at_word = np.resize(np.fromiter(map(known.__getitem__, words), np.int64, len(words)), filled)
     triples, begin, others = word_features(list(known))
     flat = np.concatenate((triples, others.ravel()))
     owner = np.concatenate((np.repeat(np.arange(len(known)), np.diff(begin, append=len(triples))),
@@ -185,11 +188,11 @@ def fit_chain(texts: list[tuple[str, str]], steps: int = 30, sequence_words: int
 def fit_language_model(labelled: DataFrame, texts_per_language: int = 120, longest_text: int = 20_000) -> LanguageModel:
     """Train on a bounded sample of ``labelled`` (doc_id, text, lang).
 
-    Per language the ``texts_per_language`` rows that come first by a hash of doc_id, among those of at
-    most ``longest_text`` characters. Only these reach the driver.
+    Per language the ``texts_per_language`` rows that come first by a hash of doc_id, among those with
+    letters and at most ``longest_text`` characters. Only these reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()
-                            & F.char_length("text").between(1, longest_text))
+                            & F.char_length("text").between(1, longest_text) & F.col("text").rlike(r"\p{L}"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("doc_id", "lang", first.alias("place")).where(F.col("place") <= texts_per_language)
     ids = [row["doc_id"] for row in chosen.select("doc_id").distinct().collect()]

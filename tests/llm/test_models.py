@@ -21,6 +21,18 @@ def test_held_out_languages_and_code_switching(spark, data_dir):
     assert all(0 <= row["score"] <= 1 for row in odd.values())
 
 
+def test_languages_with_only_short_texts_are_learned(spark):
+    # Made-up titles and chat lines of two to four words.
+    short = {"de": ["guten morgen", "der hund schläft", "das ist gut", "wo ist der hund"],
+             "en": ["good morning", "the dog sleeps", "this is good", "where is the dog"],
+             "fr": ["bonjour madame", "le chien dort", "cela est bon", "où est le chien"]}
+    rows = [(k, text, lang) for k, (lang, text) in enumerate((lang, text) for lang in short for text in short[lang])]
+    labelled = spark.createDataFrame(rows + [(100 + k, "12 34", "en") for k in range(50)], "doc_id long, text string, lang string")
+    model = fit_language_model(labelled, texts_per_language=4)
+    found = {row["doc_id"]: row for row in identify_languages(labelled.where("doc_id < 100"), model).collect()}
+    assert all(found[k]["lang_pred"] == lang and found[k]["score"] > 0.5 for k, _, lang in rows)
+
+
 def test_without_labels(spark):
     docs = odd_documents(spark)
     model = fit_language_model(docs.where("false"))
