@@ -4,8 +4,9 @@ Patterns find candidates in every text: assigned secrets, access key ids and lon
 hexadecimal strings, and besides these other long mixed strings. Each candidate's
 hash is then counted over the whole corpus by distinct repository and by distinct
 owner. A value that many owners have is a widely copied example; one that a single
-owner has is a live-looking credential. Mixed strings, which alone would raise many
-false alarms, are reported only in the latter case.
+few have is a live-looking credential, also if its text was copied to another owner.
+Mixed strings, which alone would raise many false alarms, are reported only in the
+latter case.
 
 Null text is empty text. Texts are read whole, and every row gets a result, also
 repeated ones. A missing owner or repository counts as one more owner or repository.
@@ -77,7 +78,7 @@ def judge(scanned: DataFrame, copied_by: int) -> DataFrame:
     counts = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = spans.withColumn("value", F.col("span.value")).join(stored(counts, "secret-owners"), "value")
     names = F.array(*map(F.lit, KINDS))
-    reported = judged.where((F.col("span.kind") < 3) | (F.col("owners") == 1)).select(
+    reported = judged.where((F.col("span.kind") < 3) | (F.col("owners") < copied_by)).select(
         "row_id", "span.start", "span.kind", "span.end", "owners", "repositories")
     return reported.groupBy("row_id").agg(F.transform(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))),

@@ -48,6 +48,14 @@ def test_owners_separate_examples_from_live_credentials(spark):
     assert masked[10]["text"] == "mine <secret> and <secret>" and masked[10]["n_chars"] == 26
 
 
+def test_mixed_strings_of_a_few_owners_are_live_credentials(spark):
+    texts = [f"few {'aB3' * 10}"] * 4 + [f"many {'cD4' * 10}"] * 5
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "concat('o', doc_id) AS source", "n_chars")
+    found = {row["doc_id"]: [(s["kind"], s["owners"], s["widely_copied"]) for s in row["found"]] for row in find_secrets(docs).collect()}
+    assert found == {k: [("mixed", 4, False)] if k < 5 else [] for k in range(1, 10)}
+    assert {row["text"] for row in mask_secrets(docs).collect()} == {"few <secret>", texts[-1]}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert find_secrets(docs).count() == mask_secrets(docs).count() == 11
