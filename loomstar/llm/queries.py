@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import (
-    fingerprints, language, mixing, neighbours, packing, quality, repeats, secrets, sharding, simhash)
+    audit, fingerprints, language, mixing, neighbours, packing, quality, repeats, secrets, sharding, simhash, whitening)
 from loomstar.session import stored
 from loomstar.sources.tables import table_path
 
@@ -97,3 +97,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of more than 50 words that stand in more than one document."""
     return repeats.shared_passages(read(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading components, scaled to equal variance."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of the filters."""
+    return audit.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
