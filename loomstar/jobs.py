@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from loomstar.operators.star import customer_rows, priced_facts
 from loomstar.operators.star import star_order_lines as _star_order_lines
-from loomstar.plans import analytics, approx, identity, load, quality, refresh, report, stages, staging
+from loomstar.plans import (
+    analytics, approx, history, identity, load, members, quality, refresh, report, stages, staging)
 from loomstar.schemas import CUSTOMER_KEY, ORDER_EXTRACTS, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
 from loomstar.session import new_run_dir
 from loomstar.sources import conform
@@ -336,6 +337,27 @@ def refresh_report_full(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return scan_table(spark, refreshed_path, REPORT_SCHEMA)
 
 
+# --- history of the sources ---------------------------------------------------------------------
+
+def order_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_table(spark, table_path(tables_dir, "order_extracts"), ORDER_EXTRACTS)
+
+
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order record the sources have had, with the days on which it was valid."""
+    return history.record_history(read_sources(spark, tables_dir), order_extracts(spark, tables_dir))
+
+
+def stage_source_changes(spark: SparkSession, tables_dir: str, before: dt.date = DEFAULT_AS_OF,
+                         after: dt.date = DEFAULT_LOAD_TS.date()) -> DataFrame:
+    """Order records that the sources gained or lost between two days."""
+    return history.record_changes(record_history(spark, tables_dir), before, after)
+
+
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.member_history(record_history(spark, tables_dir))
+
+
 # --- identity resolution -----------------------------------------------------------------------
 
 def customer_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:

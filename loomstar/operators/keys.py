@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from loomstar.session import materialize
 
 _LOCAL_BITS = 33
+#: So many rows are sorted by a single task without trouble.
+ONE_TASK_ROWS = 100_000
 
 
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", base: int = 0,
@@ -53,6 +55,14 @@ def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", b
     ).drop("_mid", "_part", "_local", "_offset")
 
 
+def number_stored_rows(df: DataFrame, n: int, order_cols: list[str], id_col: str, base: int = 0) -> DataFrame:
+    """The ids of ``assign_dense_ids`` for a stored table of ``n`` rows; a few are numbered in one task."""
+    if n > ONE_TASK_ROWS:
+        return assign_dense_ids(df, order_cols, id_col, base)
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    return df.withColumn(id_col, (F.row_number().over(order) + F.lit(int(base))).cast("bigint"))
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest existing id, or 0 for an empty table. A scalar, the only value taken to the driver."""
     value = df.agg(F.max(id_col)).first()[0]
