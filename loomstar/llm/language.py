@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Letters, and signs such as superscript digits that may stand among them.
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 WEIGHT_ROWS = 1 << 15
@@ -43,6 +45,15 @@ class LanguageModel:
     start: np.ndarray
 
 
+def has_letter(word: str) -> bool:
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
+def words_of(text: str, start: int = 0, end: int | None = None) -> list[str]:
+    """The words of a lower-case ``text``, or of a part of it."""
+    return list(filter(has_letter, WORD.findall(text, start, len(text) if end is None else end)))
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weight rows of the words' letter triples, where each word's triples begin, and five more rows for each word.
 
@@ -67,11 +78,11 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class WordScores(dict):
-    """Row numbers of words in ``table``, their scores by language; at most ``keep`` words are remembered."""
+    """Row numbers of words in ``table``, their scores by language; at most ``keep`` scores are remembered."""
 
-    def __init__(self, model: LanguageModel, keep: int = 300_000):
+    def __init__(self, model: LanguageModel, keep: int = 1_200_000):
         super().__init__()
-        self.model, self.keep = model, keep
+        self.model, self.keep = model, keep // max(len(model.languages), 1)
         self.table = np.empty((0, len(model.languages)))
 
     def of(self, words: list[str]) -> np.ndarray:
@@ -88,11 +99,15 @@ class WordScores(dict):
         return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
 
 
-def word_probabilities(scores: np.ndarray, first: np.ndarray, change: np.ndarray, start: np.ndarray) -> np.ndarray:
+def word_probabilities(scores: np.ndarray, first: np.ndarray, change: np.ndarray, start: np.ndarray,
+                       enter: np.ndarray | None = None, leave: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over all words at once; ``first`` marks words that begin a document.
 
     The words stand in columns. One pass gives the effect of every whole column, these effects give
     the state at each column's ends, and two more passes fill in the words between.
+
+    A long document may come in stretches of whole columns: ``enter`` is the state that the stretch before
+    ends with, ``leave`` the one that the stretch after begins with. Both are also returned for this one.
     """
     n, k = scores.shape
     columns = -(-n // COLUMN)
@@ -102,27 +117,36 @@ def word_probabilities(scores: np.ndarray, first: np.ndarray, change: np.ndarray
     begins = np.zeros(columns * COLUMN, bool)
     begins[:n], begins[n:] = first, True
     begins = begins.reshape(columns, COLUMN)
-    moves, starts = np.exp(change - change.max()), np.broadcast_to(np.exp(start - start.max()), (k, k))
-    step = np.where(begins[..., None, None], starts, moves) * emit[:, :, None, :]
+    moves, begin = np.exp(change - change.max()), np.exp(start - start.max())
 
-    def even(x: np.ndarray, axes: int) -> np.ndarray:
+    def even(x: np.ndarray, axes: int = 1) -> np.ndarray:
         return x / x.sum(axis=tuple(range(-axes, 0)), keepdims=True)
 
+    def onward(state: np.ndarray, t: int) -> np.ndarray:
+        moved, anew = state @ moves, begins[:, t]
+        moved[anew] = state[anew].sum(axis=-1, keepdims=True) * begin
+        return moved * emit[:, t].reshape(columns, *[1] * (state.ndim - 2), k)
+
     whole = np.broadcast_to(np.eye(k), (columns, k, k))
     for t in range(COLUMN):
-        whole = even(whole @ step[:, t], 2)
-    enter, leave = np.ones((columns, k)), np.ones((columns, k))
+        whole = even(onward(whole, t), 2)
+    into, out = np.ones((columns, k)), np.ones((columns, k))
+    into[0] = 1 if enter is None else enter
+    out[-1] = 1 if leave is None else leave
     for c in range(1, columns):
-        enter[c] = even(enter[c - 1] @ whole[c - 1], 1)
-        leave[-1 - c] = even(whole[-c] @ leave[-c], 1)
-    forward, state = np.empty((columns, COLUMN, k)), enter
+        into[c] = even(into[c - 1] @ whole[c - 1])
+        out[-1 - c] = even(whole[-c] @ out[-c])
+    chances, state = np.empty((columns, COLUMN, k)), into
     for t in range(COLUMN):
-        state = forward[:, t] = even((state[:, None] @ step[:, t])[:, 0], 1)
-    state = leave
+        state = chances[:, t] = even(onward(state, t))
+    last, state = state[-1].copy(), out
     for t in range(COLUMN - 1, -1, -1):
-        forward[:, t] *= state
-        state = even((step[:, t] @ state[..., None])[..., 0], 1)
-    return even(forward.reshape(-1, k)[:n], 1)
+        chances[:, t] *= state
+        ahead, anew = state * emit[:, t], begins[:, t]
+        state = ahead @ moves.T
+        state[anew] = (ahead[anew] @ begin)[:, None]
+        state = even(state)
+    return even(chances.reshape(-1, k)[:n]), last, state[0]
 
 
 def pair_expectations(scores: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +175,7 @@ def fit_chain(texts: list[tuple[str, str]], steps: int = 30, sequence_words: int
     """
     half = sequence_words // 2
     stretches = [(words[at:at + half], language) for text, language in texts
-                 for words in [WORD.findall(text.lower())] for at in range(0, len(words), half)]
+                 for words in [words_of(text.lower())] for at in range(0, len(words), half)]
     languages = sorted({language for _, language in stretches})
     k = len(languages)
     weights, change = np.zeros((WEIGHT_ROWS, k)), np.zeros((k, k))
@@ -208,44 +232,68 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
     ``keep`` these columns of ``docs`` come along as struct ``doc``.
     """
     names = np.array(model.languages, object)
-
-    def found(words: list[list[str]], scores: WordScores) -> pd.DataFrame:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "runs": [[] for _ in words]})
-        some = np.flatnonzero(lengths)
-        if not len(some) or not len(names):
-            return out
-        begins = np.cumsum(lengths[some]) - lengths[some]
-        first = np.zeros(lengths.sum(), bool)
-        first[begins] = True
-        chances = word_probabilities(
-            scores.of([word for text in words for word in text]), first, model.change, model.start)
-        shares = np.add.reduceat(chances, begins, axis=0) / lengths[some, None]
-        best = chances.argmax(axis=1)
-        turns = np.flatnonzero(first | np.r_[True, best[1:] != best[:-1]])
-        of_text = np.searchsorted(begins, turns, side="right") - 1
-        runs = [{"first_word": a, "words": b, "lang": c} for a, b, c in zip(
-            (turns - begins[of_text]).tolist(), np.diff(np.r_[turns, len(best)]).tolist(), names[best[turns]],
-            strict=True)]
-        ends = np.searchsorted(of_text, np.arange(len(some)), side="right").tolist()
-        predicted, score, all_runs = out["lang_pred"].to_numpy(object, copy=True), np.zeros(len(out)), list(out["runs"])
-        predicted[some], score[some] = names[shares.argmax(axis=1)], shares.max(axis=1)
-        for at, a, b in zip(some.tolist(), [0, *ends], ends, strict=False):
-            all_runs[at] = runs[a:b]
-        return out.assign(lang_pred=predicted, score=np.minimum(score, 1.0), runs=all_runs)
+    # So many words at once that their states stay small with any number of languages.
+    at_once = max(min(words_at_once, 2_000_000 // max(len(names), 1)) // COLUMN, 1) * COLUMN
+
+    def stretches(best: np.ndarray) -> list[dict]:
+        turns = np.flatnonzero(np.r_[True, best[1:] != best[:-1]])
+        return [{"first_word": a, "words": b, "lang": c} for a, b, c in zip(
+            turns.tolist(), np.diff(np.r_[turns, len(best)]).tolist(), names[best[turns]], strict=True)]
+
+    def found(words: list[list[str]], scores: WordScores) -> list[dict]:
+        """Results of several texts, taken through the model together."""
+        ends = np.cumsum([len(text) for text in words])
+        first = np.zeros(ends[-1], bool)
+        first[np.append(0, ends[:-1])] = True
+        chances, _, _ = word_probabilities(scores.of([word for text in words for word in text]), first, model.change, model.start)
+        shares, best = np.add.reduceat(chances, np.append(0, ends[:-1]), axis=0), chances.argmax(axis=1)
+        return [{"lang_pred": names[share.argmax()], "score": min(share.max() / len(text), 1.0), "runs": stretches(best[end - len(text):end])}
+                for text, share, end in zip(words, shares, ends, strict=True)]
+
+    def found_in_parts(text: str, cuts: list[int], scores: WordScores) -> dict:
+        """The result of one long text, which is cut before every so many words."""
+        def states(part: int, enter=None, leave=None):
+            own = scores.of(words_of(text, *cuts[part:part + 2]))
+            first = np.arange(len(own)) == (0 if part == 0 else -1)
+            return word_probabilities(own, first, model.change, model.start, enter, leave)
+
+        enters = [None]
+        for part in range(len(cuts) - 1):
+            enters.append(states(part, enters[-1])[1])
+        share, best, leave = np.zeros(len(names)), [], None
+        for part in range(len(cuts) - 1, -1, -1):
+            chances, _, leave = states(part, enters[part], leave)
+            share += chances.sum(axis=0)
+            best.append(chances.argmax(axis=1).astype(np.int32))
+        best = np.concatenate(best[::-1])
+        return {"lang_pred": names[share.argmax()], "score": min(share.max() / len(best), 1.0), "runs": stretches(best)}
+
+    def cut(text: str) -> list[int]:
+        starts = (match.start() for match in WORD.finditer(text) if has_letter(match[0]))
+        return list(islice(starts, 0, None, at_once))
 
     @F.pandas_udf(FOUND)
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(model)
         for texts in batches:
-            parts, held, count = [], [], 0
-            for text in texts:
-                held.append(WORD.findall(text.lower()) if text else [])
-                count += len(held[-1])
-                if count >= words_at_once:
-                    parts.append(found(held, scores))
-                    held, count = [], 0
-            yield pd.concat([*parts, found(held, scores)], ignore_index=True)
+            rows = [{"lang_pred": UNDETERMINED, "score": 0.0, "runs": []} for _ in texts]
+            held, places, count = [], [], 0
+            for place, text in enumerate(texts if len(names) else []):
+                text = (text or "").lower()
+                if len(text) > 2 * at_once and len(cuts := cut(text)) > 1:
+                    rows[place] = found_in_parts(text, cuts, scores)
+                elif words := words_of(text):
+                    held.append(words)
+                    places.append(place)
+                    count += len(words)
+                if count >= at_once:
+                    for at, row in zip(places, found(held, scores), strict=True):
+                        rows[at] = row
+                    held, places, count = [], [], 0
+            if held:
+                for at, row in zip(places, found(held, scores), strict=True):
+                    rows[at] = row
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "runs"])
 
     kept = [F.struct(*keep).alias("doc")] if keep else []
     return docs.select("doc_id", *kept, languages("text").alias("found")).select(

@@ -18,14 +18,14 @@ import base64
 import heapq
 import json
 import os
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loomstar.llm.ranking import place_by_rank, rank_within
 from loomstar.session import stored
@@ -34,13 +34,22 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_COLUMNS = "doc_id long, start long, length int, doc_tokens long, ids binary"
 
 
-def read_encoding(rank_file: str) -> tiktoken.Encoding:
-    """The byte-pair vocabulary of ``rank_file``, with the added tokens of the tokenizer's JSON file beside it."""
+def read_encoding(rank_file: str) -> Callable[[str], list[int]]:
+    """Ids of a text by the byte-pair vocabulary of ``rank_file``, with the added tokens of its JSON file beside it."""
+    json_file = os.path.splitext(rank_file)[0] + ".json"
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as tokenizer:
+    with open(json_file, encoding="utf-8") as tokenizer:
         added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # Its pattern runs out of stack in about a million white-space characters.
+            return Tokenizer.from_file(json_file).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = 1024, end_id: int = 0) -> DataFrame:
@@ -54,7 +63,7 @@ def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = 1024, e
     step = 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(read_encoding(rank_file).encode, allowed_special="all")
+        encode = read_encoding(rank_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):

@@ -9,11 +9,12 @@ hashes, and only suffixes whose first words another document has too are looked
 
 Every window that stands in two documents is found, whatever surrounds it, also where
 thousands share it or its stock phrases, and however often one document repeats it. Groups
-are only ever counted, never compared pair by pair, so none has to fit in one task.
+are only ever counted, never compared pair by pair, and what they share is written before it is joined
+to them, so that Spark may split them: none has to fit in one task.
 
 Passages repeated only within one document do not count. Rows without doc_id are left out;
-null or short texts have no passages. First words are compared by 64-bit hashes, windows that
-share them and their place around them by 32-bit ones.
+null or short texts have no passages. Windows are the same if two 64-bit hashes are: that of all their
+words and that of the words from their minimiser on.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from loomstar.session import stored
 SUFFIX = "doc_id long, key long, start int, lead int, windows binary"
 #: Words whose hash decides which suffix a window belongs to.
 GRAM_WORDS = 8
-#: Bytes kept of a window's hash; the suffix's key and its place in the window also tell windows apart.
-WINDOW_BYTES = 4
+#: Bytes kept of a window's hash.
+WINDOW_BYTES = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,7 +96,7 @@ def shared_passages(docs: DataFrame, least_words: int = 51, key_words: int = 25)
     # Computed for both uses: stored, all windows' hashes would take more room than the texts.
     kept = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(keep, SUFFIX)
     content = F.xxhash64("lead", "windows")
-    keys = in_two_documents(kept, "key", (F.min(content) == F.max(content)).alias("alike"))
+    keys = stored(in_two_documents(kept, "key", (F.min(content) == F.max(content)).alias("alike")), "shared-keys")
     other = F.when(F.col("doc_id") == F.col("low_id"), F.col("high_id")).otherwise(F.col("low_id")).alias("other_id")
     # Where all suffixes with a key have the same windows, they are shared as a whole.
     near = stored(kept.join(keys, "key").select(
@@ -108,7 +109,7 @@ def shared_passages(docs: DataFrame, least_words: int = 51, key_words: int = 25)
         "key", F.col("lead") - k, F.substring("windows", WINDOW_BYTES * k + 1, F.lit(WINDOW_BYTES))))
     single = (near.where("windows IS NOT NULL").select("doc_id", "start", F.posexplode(hashes).alias("place", "window"))
               .select("doc_id", (F.col("start") + F.col("place")).alias("start"), "window"))
-    parts = single.join(in_two_documents(single, "window"), "window").select(
+    parts = single.join(stored(in_two_documents(single, "window"), "shared-windows"), "window").select(
         "doc_id", "start", (F.col("start") + least_words).alias("end"), other)
     spans = whole.union(parts)
 

@@ -75,11 +75,14 @@ def fill_ring(sectors: dict[int, int], shards: int, points_per_shard: int,
 def deal_into_shards(docs: DataFrame, shards: int = 16, points_per_shard: int = 128, slack: float = 0.0) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, without gaps).
 
+    Columns of these names that ``docs`` has already are replaced.
+
     The numbers of rows of any two shards differ by one at most if ``slack`` is 0; else they may
     exceed the mean by that part, and fewer documents overflow. ``docs`` is read twice and must give
     the same rows both times; leave out columns that need not travel.
     """
     position = F.xxhash64("doc_id")
+    docs = docs.drop("shard", "slot")
     placed = docs.withColumn("_sector", F.shiftrightunsigned(position, 64 - SECTOR_BITS).cast("int"))
     counts = {row["_sector"]: row["count"] for row in placed.groupBy("_sector").count().collect()}
     plan = docs.sparkSession.createDataFrame(

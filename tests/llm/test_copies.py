@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -95,3 +96,39 @@ def test_passages_that_end_in_a_stock_phrase_or_repeat_within_a_document_are_fou
     texts += [" ".join(f"{block} {words(5000 + k, 3)}" for k in range(20)), f"{passage} {block}"]
     found = {(row["doc_id"], row["first_word"], row["words"]) for row in shared_passages(documents(spark, texts)).collect()}
     assert found == ({(k + 1, 60, 55) for k in range(0, 400, 20)} | {(401, 63 * k, 60) for k in range(20)} | {(402, 10, 60)})
+
+
+def plain_passages(texts, least):
+    """(doc_id, first word, words) of all passages that another text has too, window by window."""
+    split = {k: (text or "").split() for k, text in enumerate(texts, 1)}
+    holders = {}
+    for k, parts in split.items():
+        for at in range(len(parts) - least + 1):
+            holders.setdefault(tuple(parts[at:at + least]), set()).add(k)
+    found = set()
+    for k, parts in split.items():
+        begin = end = None
+        for at in range(len(parts) - least + 1):
+            if len(holders[tuple(parts[at:at + least])]) > 1:
+                if end is None or at > end:
+                    found |= {(k, begin, end - begin)} if end else set()
+                    begin = at
+                end = at + least
+        found |= {(k, begin, end - begin)} if end else set()
+    return found
+
+
+def test_passages_match_brute_force(spark):
+    chance = random.Random(8)
+    blocks = [words(k, chance.randint(5, 70)) for k in range(12)]
+    texts = [" ".join(chance.choice(blocks) for _ in range(chance.randint(1, 6))) for _ in range(80)] + [None, "", "a " * 200, "a " * 90]
+    found = {(row["doc_id"], row["first_word"], row["words"]) for row in shared_passages(documents(spark, texts)).collect()}
+    assert found == plain_passages(texts, 51)
+
+
+def test_a_common_phrase_alone_is_no_passage(spark):
+    # Each row has its own random words around one phrase of 30.
+    word = "substring(sha2(concat(id, '-', k), 256), 1, 6)"
+    around = [f"array_join(transform(sequence({a}, {a + 29}), k -> {word}), ' ')" for a in (0, 50)]
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"concat_ws(' ', {around[0]}, '{words(7, 30)}', {around[1]}) AS text")
+    assert shared_passages(docs).count() == 0

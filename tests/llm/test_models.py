@@ -1,7 +1,10 @@
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from loomstar.llm import queries
-from loomstar.llm.language import fit_language_model, identify_languages
+from loomstar.llm.language import fit_language_model, identify_languages, word_probabilities
 from loomstar.llm.quality import rising, score_quality
 from tests.llm.rows import documents, odd_documents
 
@@ -33,6 +36,30 @@ def test_languages_with_only_short_texts_are_learned(spark):
     assert all(found[k]["lang_pred"] == lang and found[k]["score"] > 0.5 for k, _, lang in rows)
 
 
+def test_word_probabilities_match_all_paths():
+    chance = np.random.default_rng(1)
+    scores, change, start = chance.normal(size=(9, 3)), chance.normal(size=(3, 3)), chance.normal(size=3)
+    begins = (0, 4)
+    expected = np.zeros((9, 3))
+    for path in product(range(3), repeat=9):
+        total = sum(scores[t, lang] + (start[lang] if t in begins else change[path[t - 1], lang]) for t, lang in enumerate(path))
+        expected[range(9), path] += np.exp(total)
+    found, _, _ = word_probabilities(scores, np.isin(range(9), begins), change, start)
+    assert np.allclose(found, expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_long_texts_in_parts_and_texts_without_letters(spark):
+    # Made-up text that switches between two languages, and signs that are no letters.
+    lines = {"en": "the dog sleeps in the house and this is good ", "de": "der hund schläft und das ist nicht gut "}
+    labelled = spark.createDataFrame([(k, line * 3, lang) for k, (lang, line) in enumerate(lines.items())], "doc_id long, text string, lang string")
+    model = fit_language_model(labelled)
+    docs = documents(spark, [" ".join(lines["de" if k % 7 < 3 else "en"] * (k % 5 + 1) for k in range(60)), "² ½ ①", "m² the dog"])
+    whole, parts = (sorted(identify_languages(docs, model, words_at_once=n).collect()) for n in (100_000, 256))
+    for a, b in zip(whole, parts, strict=True):
+        assert (a["lang_pred"], a["runs"]) == (b["lang_pred"], b["runs"]) and abs(a["score"] - b["score"]) < 1e-9
+    assert len(whole[0]["runs"]) > 10 and [row["lang_pred"] for row in whole[1:]] == ["und", "en"]
+
+
 def test_without_labels(spark):
     docs = odd_documents(spark)
     model = fit_language_model(docs.where("false"))
@@ -49,5 +76,4 @@ def test_held_out_quality(spark, data_dir):
 
 
 def test_isotonic_pools():
-    import numpy as np
     assert rising(np.array([1.0, 0.0, 3.0, 2.0, 4.0]), np.array([1.0, 3, 1, 1, 1])).tolist() == [0.25, 0.25, 2.5, 2.5, 4]

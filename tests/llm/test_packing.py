@@ -59,12 +59,15 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark):
     assert max(len(row["ids"]) for row in packed) <= 4 * 64
 
 
-def test_names_of_added_tokens_in_a_text_become_their_ids(spark):
+def test_added_tokens_and_very_long_white_space_get_the_tokenizer_s_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["one  <|endoftext|>  two<|endoftext|><|endoftext|>", "<|endoftext|", "a <|endoftext|>\n\n b"]
-    for row in token_pieces(documents(spark, texts), ranks()).collect():
-        ids = tokenizer.encode(texts[row["doc_id"] - 1], add_special_tokens=False).ids
-        assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids, 0]
+    texts = ["one  <|endoftext|>  two<|endoftext|><|endoftext|>", "<|endoftext|", "a <|endoftext|>\n\n b",
+             "before" + " " * 1_100_000 + "after<|endoftext|>"]
+    found = defaultdict(list)
+    for row in sorted(token_pieces(documents(spark, texts), ranks()).collect(), key=lambda row: row["start"]):
+        found[row["doc_id"]] += np.frombuffer(row["ids"], "<u4").tolist()
+    for doc_id, text in enumerate(texts, 1):
+        assert found[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
 def test_empty_table(spark):

@@ -16,7 +16,7 @@ def test_shards_are_equal_and_few_rows_move(spark):
     assert len(before) == 5000 and len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
     assert set(before.values()) == {(shard, slot) for shard, n in sizes.items() for slot in range(n)}
     assert sum(before[k][0] != after[k][0] for k in before) < 0.35 * 5000
-    assert deal_into_shards(odd_documents(spark).select("doc_id"), 4).count() == 11
+    assert deal_into_shards(odd_documents(spark), 4).count() == 11
     assert deal_into_shards(documents(spark, []).select("doc_id")).count() == 0
 
 
@@ -28,8 +28,9 @@ def test_mixing_reaches_the_weights(spark):
     assert None in {row["source"] for row in mix_sources(docs).collect()}
     steps = poisson_steps(2.0)
     assert abs(steps[0] - np.exp(-2)) < 1e-12 and abs(steps[2] - 5 * np.exp(-2)) < 1e-12
-    odd = mix_sources(odd_documents(spark))
-    assert odd.columns == odd_documents(spark).columns and odd.count() >= 0
+    docs = odd_documents(spark)
+    odd = mix_sources(docs)
+    assert odd.columns == docs.columns and set() < set(odd.collect()) <= set(docs.collect())
     assert mix_sources(documents(spark, [])).count() == 0
 
 
@@ -53,3 +54,18 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 54
     assert [got[50, rank] for rank in range(1, 6)] == [100, 101, 102, 103, 104]
     assert nearest_neighbours(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_neighbours_in_a_group_of_nearly_equal_vectors(spark):
+    chance = np.random.default_rng(6)
+    centre = chance.standard_normal(64)
+    x = np.concatenate((centre * (1 + 0.01 * chance.standard_normal((3000, 64))), chance.standard_normal((3000, 64))))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_neighbours(table, F.col("vec_id") % 50 == 0, block=1000).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    likeness = x[::50] @ x.T
+    likeness[range(120), range(0, 6000, 50)] = -9
+    best = np.argsort(-likeness, axis=1)[:, :5]
+    assert sum(len(found[50 * k] & set(row.tolist())) for k, row in enumerate(best)) > 0.97 * 600
