@@ -21,8 +21,14 @@ LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words and those in no language for the most part."""
-    found = language.identify_languages(docs, language.fit_language_model(docs), keep=docs.columns)
+    """Drop documents without words and those in no language for the most part.
+
+    Without a labelled document no language is known, and all documents stay.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs
+    found = language.identify_languages(docs, model, keep=docs.columns)
     known = found.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SHARE))
     return known.select("doc.*")
 
