@@ -204,7 +204,7 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, keep: int = 30, trees: int = 6,
-                       block: int = 4000, meet: int = 8, width: int = 240) -> DataFrame:
+                       block: int = 4000, meet: int = 8, width: int = 200) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest other rows found for each row of ``vectors`` with ``is_query``.
 
     ``score`` is the exact cosine; ties go to the smaller vec_id. ``keep`` is the length of a node's
