@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from loomstar.operators.star import customer_rows, priced_facts
 from loomstar.operators.star import star_order_lines as _star_order_lines
 from loomstar.plans import (
-    analytics, approx, history, identity, load, members, quality, refresh, report, stages, staging)
+    analytics, approx, history, identity, load, members, quality, refresh, replay, report, stages, staging)
 from loomstar.schemas import CUSTOMER_KEY, ORDER_EXTRACTS, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
-from loomstar.session import new_run_dir
+from loomstar.session import new_run_dir, stored
 from loomstar.sources import conform
 from loomstar.sources.tables import read_sources, read_star, reset_table, scan_table, table_path, write_table
 
@@ -358,6 +358,12 @@ def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.member_history(record_history(spark, tables_dir))
 
 
+def replay_daily_loads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the star from nothing, day by day of the extracts' history; returns its facts."""
+    records = stored(record_history(spark, tables_dir), "record-history")
+    return replay.replay_daily_loads(spark, records, out_dir or new_run_dir(spark, "replay")).f_order
+
+
 # --- identity resolution -----------------------------------------------------------------------
 
 def customer_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
