@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from loomstar.operators.star import customer_rows, priced_facts
 from loomstar.operators.star import star_order_lines as _star_order_lines
 from loomstar.plans import (
-    analytics, approx, history, identity, load, members, quality, refresh, replay, report, stages, staging)
+    analytics, approx, history, identity, load, maturity, members, quality, reconcile, refresh, replay, report, segments,
+    spellings, stages, staging)
 from loomstar.schemas import CUSTOMER_KEY, ORDER_EXTRACTS, REPORT_SCHEMA, STAR_SCHEMAS, WATERMARK_SCHEMA
 from loomstar.session import new_run_dir, stored
 from loomstar.sources import conform
@@ -111,6 +112,14 @@ def craftsman_stage_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.craftsman_stage_times(read_sources(spark, tables_dir), extracts)
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.customer_segments(read_star(spark, tables_dir))
+
+
+def report_month_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maturity.report_month_maturity(read_sources(spark, tables_dir), order_extracts(spark, tables_dir))
+
+
 def open_order_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return analytics.open_order_backlog(_facts(spark, tables_dir), as_of)
 
@@ -237,33 +246,37 @@ def double_counted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.double_counted_orders(stage_source_orders(spark, tables_dir), read_star(spark, tables_dir))
 
 
-def _dimension_load(spark: SparkSession, tables_dir: str, load_ts, out_dir: str | None):
+def _upsert_dimension(spark: SparkSession, tables_dir: str, target: str, load_ts, out_dir: str | None) -> DataFrame:
+    """Stage the sources and merge one dimension from them; its refused records are written beside it."""
     out_dir = out_dir or new_run_dir(spark, "load")
     staged = load.stage_to(spark, read_sources(spark, tables_dir), out_dir)
-    dims, counts, cands = load.run_dimension_load(spark, staged, read_star(spark, tables_dir), load_ts, out_dir)
-    rejects = load.dimension_rejects(staged, cands["customer"], cands["craftsman"], cands["product"])
+    table, _, candidates = load.load_dimension(spark, staged, read_star(spark, tables_dir), target, load_ts, out_dir)
+    rejects = load.DIMENSION_STEPS[target][2](staged, candidates)
     rejects.write.mode("overwrite").parquet(table_path(out_dir, "load_rejects"))
-    return staged, dims
+    return table
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                      out_dir: str | None = None) -> DataFrame:
-    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][2]
+    return _upsert_dimension(spark, tables_dir, "d_customer", load_ts, out_dir)
 
 
 def upsert_craftsmen(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                      out_dir: str | None = None) -> DataFrame:
-    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][0]
+    return _upsert_dimension(spark, tables_dir, "d_craftsman", load_ts, out_dir)
 
 
 def upsert_products(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                     out_dir: str | None = None) -> DataFrame:
-    return _dimension_load(spark, tables_dir, load_ts, out_dir)[1][1]
+    return _upsert_dimension(spark, tables_dir, "d_product", load_ts, out_dir)
 
 
 def resolve_surrogate_keys(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                            out_dir: str | None = None) -> DataFrame:
-    staged, (d_craftsman, d_product, d_customer) = _dimension_load(spark, tables_dir, load_ts, out_dir)
+    out_dir = out_dir or new_run_dir(spark, "load")
+    staged = load.stage_to(spark, read_sources(spark, tables_dir), out_dir)
+    (d_craftsman, d_product, d_customer), _, _ = load.run_dimension_load(
+        spark, staged, read_star(spark, tables_dir), load_ts, out_dir)
     return load.staged_facts(load.resolve_records(staged, d_craftsman, d_customer, d_product))
 
 
@@ -290,6 +303,15 @@ def load_rejects(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
     return run_load(spark, tables_dir, load_ts, out_dir).rejects
 
 
+def reconcile_source_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile_source_orders(read_sources(spark, tables_dir), read_star(spark, tables_dir))
+
+
+def split_customers(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the warehouse and look for customers whose orders it splits."""
+    return spellings.split_customers(run_load(spark, tables_dir, load_ts).star)
+
+
 def load_merge_counts(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_LOAD_TS,
                       out_dir: str | None = None) -> DataFrame:
     return run_load(spark, tables_dir, load_ts, out_dir).merge_counts

@@ -34,8 +34,10 @@ def with_line_measures(facts: DataFrame) -> DataFrame:
 
 
 def priced_facts(star: Star, with_stamps: bool = False) -> DataFrame:
-    """Facts joined to their product (price, type) and checked against the craftsman dimension.
+    """Facts checked against the craftsman dimension and joined to their product (price, type).
 
+    The craftsman comes first: lines that are then grouped by craftsman would otherwise stay where that join put
+    them, with the largest workshop whole in one task. From the product join they are pre-aggregated and moved on.
     The customer dimension is left out on purpose: report-style aggregations
     group by customer first and attach the customer row afterwards, so the
     largest customer's lines never have to meet in one task before being
@@ -46,7 +48,7 @@ def priced_facts(star: Star, with_stamps: bool = False) -> DataFrame:
                                     F.col("load_dttm").alias("product_load_dttm"))
     craftsman = star.d_craftsman.select("craftsman_id", F.col("load_dttm").alias("craftsman_load_dttm"))
     facts = f.withColumnRenamed("load_dttm", "order_load_dttm")
-    joined = facts.join(product, "product_id", "inner").join(craftsman, "craftsman_id", "inner")
+    joined = facts.join(craftsman, "craftsman_id", "inner").join(product, "product_id", "inner")
     joined = with_line_measures(joined)
     if not with_stamps:
         joined = joined.drop("order_load_dttm", "product_load_dttm", "craftsman_load_dttm")

@@ -21,7 +21,9 @@ dimensions next, the facts after them, and the rejects and merge counts beside.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -182,20 +184,26 @@ def _member_rejects(staged: DataFrame, candidates: DataFrame, member: str, targe
     return null_key.unionByName(_as_rejects(lost.where(changed), target, "repeated_key"))
 
 
+def customer_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
+    return _member_rejects(staged, candidates, "customer", "d_customer")
+
+
+def craftsman_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
+    return _member_rejects(staged, candidates, "craftsman", "d_craftsman")
+
+
+def product_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
+    null_key = _as_rejects(staged.where(any_null(PRODUCT_KEY)), "d_product", "null_key")
+    winners = candidates.select(*PRODUCT_KEY, F.col("product_type").alias("_w_type"))
+    lost = staged.join(winners, PRODUCT_KEY, "inner").where(differs("product_type", "_w_type"))
+    return null_key.unionByName(_as_rejects(lost, "d_product", "repeated_key"))
+
+
 def dimension_rejects(staged: DataFrame, customers: DataFrame, craftsmen: DataFrame,
                       products: DataFrame) -> DataFrame:
-    parts = [
-        _member_rejects(staged, craftsmen, "craftsman", "d_craftsman"),
-        _member_rejects(staged, customers, "customer", "d_customer"),
-        _as_rejects(staged.where(any_null(PRODUCT_KEY)), "d_product", "null_key"),
-    ]
-    winners = products.select(*PRODUCT_KEY, F.col("product_type").alias("_w_type"))
-    lost = staged.join(winners, PRODUCT_KEY, "inner").where(differs("product_type", "_w_type"))
-    parts.append(_as_rejects(lost, "d_product", "repeated_key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Records that a dimension refuses: a NULL key part, or a losing version of a repeated key."""
+    return craftsman_rejects(staged, craftsmen).unionByName(customer_rejects(staged, customers)).unionByName(
+        product_rejects(staged, products))
 
 
 def fact_rejects(staged: DataFrame, resolved: DataFrame, kept: DataFrame) -> DataFrame:
@@ -238,27 +246,35 @@ def _write_merged(merged: DataFrame, target: str, out_dir: str, spark: SparkSess
     return table, spark.createDataFrame([(target, *[seen.get[a] for a in actions])], ACTION_COUNTS)
 
 
+#: Per dimension: its candidates among the staged records, their merge, and the records that it refuses.
+DIMENSION_STEPS = {
+    "d_craftsman": (candidate_craftsmen, upsert_craftsmen, craftsman_rejects),
+    "d_product": (candidate_products, upsert_products, product_rejects),
+    "d_customer": (candidate_customers, upsert_customers, customer_rejects),
+}
+
+
+def load_dimension(spark: SparkSession, staged: DataFrame, star: Star, target: str, load_ts, out_dir: str,
+                   touch_unchanged: bool = False):
+    """Upsert one dimension; returns (the table as written, counts, candidates).
+
+    Candidates are written once: the merge and the rejects both read them.
+    """
+    candidates_of, upsert, _ = DIMENSION_STEPS[target]
+    candidates = stored(candidates_of(staged), "candidates")
+    merged = upsert(getattr(star, target), candidates.drop("n_versions"), load_ts, touch_unchanged)
+    return *_write_merged(merged, target, out_dir, spark), candidates
+
+
 def run_dimension_load(spark: SparkSession, staged: DataFrame, star: Star, load_ts, out_dir: str,
                        touch_unchanged: bool = False):
-    """Upsert the three dimensions; returns (dims as written, counts, candidates).
+    """Upsert the three dimensions at the same time; returns (dims as written, counts, candidates by member)."""
+    def run(target: str):
+        return load_dimension(spark, staged, star, target, load_ts, out_dir, touch_unchanged)
 
-    Candidates are written once: the merges and the rejects both read them.
-    """
-    cands = {
-        "customer": stored(candidate_customers(staged), "candidates"),
-        "craftsman": stored(candidate_craftsmen(staged), "candidates"),
-        "product": stored(candidate_products(staged), "candidates"),
-    }
-    d_craftsman, c1 = _write_merged(
-        upsert_craftsmen(star.d_craftsman, cands["craftsman"].drop("n_versions"), load_ts, touch_unchanged),
-        "d_craftsman", out_dir, spark)
-    d_product, c2 = _write_merged(
-        upsert_products(star.d_product, cands["product"].drop("n_versions"), load_ts, touch_unchanged),
-        "d_product", out_dir, spark)
-    d_customer, c3 = _write_merged(
-        upsert_customers(star.d_customer, cands["customer"].drop("n_versions"), load_ts, touch_unchanged),
-        "d_customer", out_dir, spark)
-    return (d_craftsman, d_product, d_customer), c1.unionByName(c2).unionByName(c3), cands
+    with ThreadPoolExecutor() as at_once:
+        tables, counts, candidates = zip(*at_once.map(run, DIMENSION_STEPS), strict=True)
+    return tables, reduce(DataFrame.unionByName, counts), dict(zip(("craftsman", "product", "customer"), candidates, strict=True))
 
 
 def stage_to(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
@@ -445,6 +461,7 @@ CANDIDATE_PRODUCTS_SQL = _candidates_only_ctes() + " SELECT * FROM cand_product"
 UPSERT_CUSTOMERS_SQL = _load_ctes() + " SELECT * FROM new_customer"
 UPSERT_CRAFTSMEN_SQL = _load_ctes() + " SELECT * FROM new_craftsman"
 UPSERT_PRODUCTS_SQL = _load_ctes() + " SELECT * FROM new_product"
+UPSERTED_CUSTOMERS_AND_ORDERS_SQL = _load_ctes()
 RESOLVE_SURROGATE_KEYS_SQL = _load_ctes() + " SELECT * FROM resolved"
 UPSERT_ORDERS_SQL = _load_ctes() + " SELECT * FROM new_order"
 LOAD_WAREHOUSE_SQL = UPSERT_ORDERS_SQL

@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 from loomstar.sources.tables import Sources
 
 
-def status_stays(extracts: DataFrame) -> DataFrame:
-    """Unbroken runs of one status: (source_table, order_id, order_status, days, first_time).
+def daily_statuses(extracts: DataFrame) -> DataFrame:
+    """(order_id, source_table, extract_date, order_status): an order's status on each day that has a version of it.
 
     An order known to several source tables follows the one whose name sorts first. Of two versions on
-    one day the later completion date counts, then the larger status. ``days`` is NULL for the stay an
-    order is in; ``first_time`` marks an order's first stay in a status.
+    one day the later completion date counts, then the larger status.
     """
-    order = Window.partitionBy("order_id")
-    by_date = order.orderBy("extract_date")
     daily = extracts.groupBy("order_id", "source_table", "extract_date").agg(
         F.max(F.struct("order_completion_date", "order_status"))["order_status"].alias("order_status"))
-    versions = daily.withColumn("_source", F.min("source_table").over(order)).where("source_table = _source")
-    starts = (versions.withColumn("_nth", F.row_number().over(by_date))
+    order = Window.partitionBy("order_id")
+    return daily.withColumn("_source", F.min("source_table").over(order)).where("source_table = _source").drop("_source")
+
+
+def status_stays(extracts: DataFrame) -> DataFrame:
+    """Unbroken runs of one status: (source_table, order_id, order_status, days, first_time).
+
+    ``days`` is NULL for the stay an order is in; ``first_time`` marks an order's first stay in a status.
+    """
+    by_date = Window.partitionBy("order_id").orderBy("extract_date")
+    starts = (daily_statuses(extracts).withColumn("_nth", F.row_number().over(by_date))
               .withColumn("_before", F.lag("order_status").over(by_date))
               .where((F.col("_nth") == 1) | ~F.col("order_status").eqNullSafe(F.col("_before"))))
     same_status = Window.partitionBy("order_id", "order_status").orderBy("extract_date")
@@ -36,13 +42,17 @@ def status_stays(extracts: DataFrame) -> DataFrame:
         (F.row_number().over(same_status) == 1).alias("first_time"))
 
 
+def order_tables(sources: Sources) -> dict[str, DataFrame]:
+    """The source tables that hold orders, by name."""
+    return {"s1_craft_market_wide": sources.wide, "s2_orders_customers": sources.orders_customers,
+            "s3_orders": sources.normalized_orders, "ext_products_orders": sources.external_orders}
+
+
 def order_craftsmen(sources: Sources) -> DataFrame:
     """Each distinct craftsman that a source table gives an order."""
-    tables = {"s1_craft_market_wide": sources.wide, "s2_orders_customers": sources.orders_customers,
-              "s3_orders": sources.normalized_orders, "ext_products_orders": sources.external_orders}
     return reduce(DataFrame.union, [
         table.select(F.lit(name).alias("source_table"), "order_id", "craftsman_id")
-        for name, table in tables.items()]).where("craftsman_id IS NOT NULL").distinct()
+        for name, table in order_tables(sources).items()]).where("craftsman_id IS NOT NULL").distinct()
 
 
 def craftsman_stage_times(sources: Sources, extracts: DataFrame) -> DataFrame:
