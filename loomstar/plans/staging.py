@@ -8,7 +8,7 @@ each rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import all_not_null, count_where
@@ -41,15 +41,19 @@ def orphan_source_orders(sources: Sources) -> DataFrame:
     return s2_orphans.unionByName(s3_orphans).unionByName(ext_orphans)
 
 
+def record_digest() -> Column:
+    """SHA-256 over all columns of an order record: stands for the record where records are only compared."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256))
+
+
 def cross_source_copies(tagged: DataFrame) -> DataFrame:
     """Orders found in two or more sources: how many sources, how many distinct versions."""
-    record = F.struct(*RECORD_COLUMNS)
-    agg = tagged.groupBy("order_id").agg(
-        F.count_distinct("source").alias("n_sources"),
-        F.count_distinct(record).alias("n_versions"),
+    agg = tagged.select("order_id", "source", record_digest().alias("_record")).groupBy("order_id").agg(
+        F.count_distinct("_record").alias("n_versions"),
         F.array_sort(F.collect_set("source")).alias("sources"),
-    )
-    return agg.where(F.col("n_sources") >= 2).withColumn("identical", F.col("n_versions") == F.lit(1))
+    ).where(F.size("sources") >= 2)
+    return agg.select("order_id", F.size("sources").cast("bigint").alias("n_sources"), "n_versions", "sources",
+                      (F.col("n_versions") == F.lit(1)).alias("identical"))
 
 
 def member_attribute_conflicts(staged: DataFrame) -> DataFrame:
