@@ -56,21 +56,23 @@ def cross_source_copies(tagged: DataFrame) -> DataFrame:
                       (F.col("n_versions") == F.lit(1)).alias("identical"))
 
 
-def member_attribute_conflicts(staged: DataFrame) -> DataFrame:
-    """Natural keys (name, email) of customers or craftsmen carrying two or more attribute versions."""
-    parts = []
-    for member in ("customer", "craftsman"):
-        name, email = f"{member}_name", f"{member}_email"
-        version = F.struct(F.col(f"{member}_address"), F.col(f"{member}_birthday"))
-        keyed = staged.where(all_not_null([name, email]))
-        agg = keyed.groupBy(name, email).agg(
-            F.count_distinct(version).alias("n_versions"),
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_distinct(f"{member}_id").alias("n_source_ids"),
-        ).where(F.col("n_versions") >= 2)
-        parts.append(agg.select(F.lit(member).alias("member"), F.col(name).alias("name"),
-                                F.col(email).alias("email"), "n_versions", "n_records", "n_source_ids"))
-    return parts[0].unionByName(parts[1])
+def member_attribute_conflicts(records: DataFrame) -> DataFrame:
+    """Natural keys (name, email) of customers or craftsmen carrying two or more attribute versions.
+
+    Repeated ``records`` count once. Both kinds of member come from one pass, in which a digest stands for the
+    columns that aren't theirs.
+    """
+    names = ["name", "email", "address", "birthday", "id"]
+    members = [F.struct(F.lit(member).alias("member"), *[F.col(f"{member}_{name}").alias(name) for name in names])
+               for member in ("customer", "craftsman")]
+    own = [f"{member}_{name}" for member in ("customer", "craftsman") for name in names]
+    distinct = records.select(record_digest().alias("_record"), *own).distinct()
+    keyed = distinct.select(F.inline(F.array(*members))).where(all_not_null(["name", "email"]))
+    return keyed.groupBy("member", "name", "email").agg(
+        F.count_distinct(F.struct("address", "birthday")).alias("n_versions"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("id").alias("n_source_ids"),
+    ).where(F.col("n_versions") >= 2)
 
 
 VALIDATION_RULES = [

@@ -29,3 +29,11 @@ def test_copies_are_compared_in_all_columns(spark):
     found = staging.cross_source_copies(tagged)
     assert sorted(map(tuple, found.collect())) == [(1, 2, 1, ["s1", "s2"], True), (2, 2, 2, ["s1", "s3"], False)]
     assert "Expand" not in plan_of(found), "each record is moved several times"
+
+
+def test_member_conflicts_read_the_records_once(spark):
+    rows = [ORDER, ORDER, ORDER | {"order_id": 2, "customer_id": 8, "customer_address": "2 High Street"},
+            ORDER | {"order_id": 3, "craftsman_email": None, "craftsman_address": "elsewhere"}]
+    found = staging.member_attribute_conflicts(spark.createDataFrame([tuple(row.values()) for row in rows], ORDER_RECORD))
+    assert [tuple(row) for row in found.collect()] == [("customer", "Bo", "bo@post.example", 2, 3, 2)]
+    assert plan_of(found).count("LogicalRDD") == 1
