@@ -34,11 +34,12 @@ def versions_of(history: DataFrame, keys: list[str], values: list[str]) -> DataF
 
 def member_history(history: DataFrame) -> DataFrame:
     """One row for each customer or craftsman, by name and email, and each stretch with one address and birthday."""
-    parts = [versions_of(history, [f"{member}_name", f"{member}_email"], [f"{member}_address", f"{member}_birthday"])
-             .select(F.lit(member).alias("member_type"),
-                     *[F.col(f"{member}_{name}").alias(name) for name in ("name", "email", "address", "birthday")],
-                     "valid_from", "valid_to") for member in MEMBERS]
-    return parts[0].union(parts[1])
+    values = ("name", "email", "address", "birthday")
+    members = [F.struct(F.lit(member).alias("member_type"), *[F.col(f"{member}_{name}").alias(name) for name in values])
+               for member in MEMBERS]
+    # One pass for both kinds: the history is costly to read.
+    each = history.select(*RECORD_RANK, "valid_from", F.inline(F.array(*members)))
+    return versions_of(each, ["member_type", "name", "email"], ["address", "birthday"])
 
 
 # Reference SQL (DuckDB dialect): the version that wins on each day, then the stretches of equal versions.

@@ -1,16 +1,25 @@
-"""Only changed orders are compared. All rows are made up for the tests."""
+"""Histories are read once, and only changed orders are compared. All rows are made up for the tests."""
 
 import datetime as dt
 
-from loomstar.plans import history
-from loomstar.schemas import ORDER_EXTRACTS, RECORD_COLUMNS, SOURCE_SCHEMAS
+from loomstar.plans import history, members
+from loomstar.schemas import ORDER_EXTRACTS, ORDER_RECORD, RECORD_COLUMNS, SOURCE_SCHEMAS
 from loomstar.sources.tables import Sources
 
-from .test_staging_checks import ORDER
+from .test_staging_checks import ORDER, plan_of
 
 MONDAY, TUESDAY = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
 
 
+def test_member_history_reads_the_records_once(spark):
+    rows = [(*ORDER.values(), MONDAY), (*(ORDER | {"order_id": 2, "customer_address": "2 High Street"}).values(), TUESDAY)]
+    records = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_RECORD) + ", valid_from date")
+    found = members.member_history(records)
+    assert sorted(((row.member_type, row.address, row.valid_from, row.valid_to) for row in found.collect()), key=str) == [
+        ("craftsman", "1 Mill Lane", MONDAY, None), ("customer", "2 High Street", TUESDAY, None), ("customer", None, MONDAY, TUESDAY)]
+    assert plan_of(found).count("LogicalRDD") == 1
+
+
 def test_only_changed_orders_are_compared(spark, monkeypatch):
     """Order 1 changes in one source and keeps its old record in another, order 2 changes, order 3 doesn't."""
     names = ["s1_craft_market_wide", "s2_masters_products", "s2_orders_customers", "s3_orders", "s3_craftsmans", "s3_customers",
@@ -29,3 +38,13 @@ def test_only_changed_orders_are_compared(spark, monkeypatch):
     found = history.source_changes(sources, extracts, MONDAY, TUESDAY).select("change", "order_id", "order_status").collect()
     assert sorted(map(tuple, found)) == [("added", 1, "delivery"), ("added", 2, "delivery"), ("removed", 2, "created")]
     assert {row.order_id for row in compared[0].select(*RECORD_COLUMNS).collect()} == {1, 2}
+
+
+def test_records_by_first_day_come_once(spark):
+    """Versions of an order don't multiply its record."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    wide = spark.createDataFrame([tuple(ORDER.values())], ORDER_RECORD)
+    sources = Sources(wide, *[table for name, table in empty.items() if name != "s1_craft_market_wide"])
+    extracts = spark.createDataFrame(
+        [(1, "s1_craft_market_wide", day, None, status) for day, status in ((TUESDAY, "delivery"), (MONDAY, "created"))], ORDER_EXTRACTS)
+    assert [(row.order_id, row.valid_from) for row in history.records_by_first_day(sources, extracts).collect()] == [(1, MONDAY)]
