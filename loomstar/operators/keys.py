@@ -18,16 +18,43 @@ survives a lost executor. Given unique ordering keys the ids equal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from loomstar.session import materialize
+from loomstar.session import materialize, stored
 
 _LOCAL_BITS = 33
 #: So many rows are sorted by a single task without trouble.
 ONE_TASK_ROWS = 100_000
+#: So many hashes of keys fit into the memory of every executor (some 100 MB).
+BROADCAST_HASHES = 2_000_000
+
+
+def key_digest(columns: list[str]) -> Column:
+    """16 bytes of SHA-256 that stand for a natural key in joins of many rows; NULL if a part of the key is NULL."""
+    parts = F.concat(*[F.sha2(F.col(c).cast("string"), 256) for c in columns])
+    return F.substring(F.unhex(F.sha2(parts, 256)), 1, 16)
+
+
+def key_hashes(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Short hashes of the keys in ``rows``, for ``maybe_among`` and ``surely_not_among``; NULLs are hashed like values."""
+    hashes = stored(rows.select(F.hash(*columns).alias("_hash")).distinct(), "key-hashes")
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+
+
+def maybe_among(df: DataFrame, hashes: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key has one of the ``hashes``: all with such a key, and perhaps a few others.
+
+    Where few rows have such a key, this keeps the others from being moved by the exact join that follows.
+    """
+    return df.join(hashes, F.hash(*[df[c] for c in columns]) == hashes["_hash"], "left_semi")
+
+
+def surely_not_among(df: DataFrame, hashes: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that ``maybe_among`` leaves out."""
+    return df.join(hashes, F.hash(*[df[c] for c in columns]) == hashes["_hash"], "left_anti")
 
 
 def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id", base: int = 0,

@@ -8,7 +8,7 @@ Steps, each a DataFrame function:
    NULLs lose. Records carrying a losing version, or a NULL key part, are
    returned as rejects instead of being silently dropped.
 2. ``upsert_*``: MERGE the candidates into each dimension (``merge_upsert``).
-3. ``resolve_records``: swap source ids for warehouse ids by natural-key lookup
+3. ``resolved_facts``: swap source ids for warehouse ids by natural-key lookup
    in the upserted dimensions.
 4. ``kept_facts`` / ``upsert_orders``: one staged fact per match key (latest
    completion, NULLs last, then largest source order id, then largest status),
@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import all_not_null, any_null, differs
-from loomstar.operators.keys import assign_dense_ids, max_id
-from loomstar.operators.merge import ACTION, INSERT, UNCHANGED, UNTOUCHED, UPDATE, merge_upsert, pick_winners
+from loomstar.operators.keys import assign_dense_ids, key_digest, key_hashes, max_id, maybe_among
+from loomstar.operators.merge import ACTION, INSERT, UNCHANGED, UNTOUCHED, UPDATE, merge_upsert
 from loomstar.plans.staging import orphan_source_orders
 from loomstar.schemas import (
     CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_MATCH_KEY, ORDER_RECORD, PRODUCT_KEY, RECORD_COLUMNS, STAR_SCHEMAS,
@@ -139,13 +139,26 @@ def staged_facts(resolved: DataFrame) -> DataFrame:
     )
 
 
+def resolved_facts(staged: DataFrame, d_craftsman: DataFrame, d_customer: DataFrame, d_product: DataFrame) -> DataFrame:
+    """``staged_facts`` of ``resolve_records``, found by digests of the keys, so that no names or texts are moved."""
+    lookups = [(d_craftsman, CRAFTSMAN_KEY, "craftsman_id"), (d_product, PRODUCT_KEY, "product_id"),
+               (d_customer, CUSTOMER_KEY, "customer_id")]
+    facts = staged.select("order_created_date", "order_completion_date", "order_status", F.col("order_id").alias("source_order_id"),
+                          *[key_digest(key).alias(f"_{id_col}") for _, key, id_col in lookups])
+    for dimension, key, id_col in lookups:
+        facts = facts.join(dimension.select(key_digest(key).alias(f"_{id_col}"), id_col), f"_{id_col}").drop(f"_{id_col}")
+    return facts.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
+                        "order_status", "source_order_id")
+
+
 FACT_RANK = ["order_completion_date", "source_order_id", "order_status"]
 
 
 def kept_facts(facts: DataFrame) -> DataFrame:
-    """One staged fact per match key; facts without a creation date never compete."""
+    """One staged fact per match key, and how many had the key; facts without a creation date never compete."""
     dated = facts.where(F.col("order_created_date").isNotNull())
-    return pick_winners(dated, FACT_MATCH_KEY, FACT_RANK)
+    best = dated.groupBy(*FACT_MATCH_KEY).agg(F.max(F.struct(*FACT_RANK)).alias("_best"), F.count(F.lit(1)).alias("n_staged"))
+    return best.select(*FACT_MATCH_KEY, "_best.*", "n_staged")
 
 
 def upsert_orders(f_order: DataFrame, kept: DataFrame, load_ts, touch_unchanged: bool = False):
@@ -172,10 +185,12 @@ def _as_rejects(records: DataFrame, target: str, reason: str) -> DataFrame:
     return records.select(F.lit(target).alias("target"), F.lit(reason).alias("reason"), *RECORD_COLUMNS)
 
 
-def _member_rejects(staged: DataFrame, candidates: DataFrame, member: str, target: str) -> DataFrame:
-    key = [f"{member}_name", f"{member}_email"]
-    attrs = [f"{member}_address", f"{member}_birthday"]
+def _key_rejects(staged: DataFrame, candidates: DataFrame, key: list[str], attrs: list[str], target: str) -> DataFrame:
     null_key = _as_rejects(staged.where(any_null(key)), target, "null_key")
+    if "n_versions" in candidates.columns:
+        # Only a key with several versions can refuse a record.
+        candidates = candidates.where("n_versions > 1")
+        staged = maybe_among(staged, key_hashes(candidates, key), key)
     winners = candidates.select(*key, *[F.col(a).alias(f"_w_{a}") for a in attrs])
     lost = staged.join(winners, key, "inner")
     changed = F.lit(False)
@@ -185,18 +200,15 @@ def _member_rejects(staged: DataFrame, candidates: DataFrame, member: str, targe
 
 
 def customer_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
-    return _member_rejects(staged, candidates, "customer", "d_customer")
+    return _key_rejects(staged, candidates, CUSTOMER_KEY, ["customer_address", "customer_birthday"], "d_customer")
 
 
 def craftsman_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
-    return _member_rejects(staged, candidates, "craftsman", "d_craftsman")
+    return _key_rejects(staged, candidates, CRAFTSMAN_KEY, ["craftsman_address", "craftsman_birthday"], "d_craftsman")
 
 
 def product_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:
-    null_key = _as_rejects(staged.where(any_null(PRODUCT_KEY)), "d_product", "null_key")
-    winners = candidates.select(*PRODUCT_KEY, F.col("product_type").alias("_w_type"))
-    lost = staged.join(winners, PRODUCT_KEY, "inner").where(differs("product_type", "_w_type"))
-    return null_key.unionByName(_as_rejects(lost, "d_product", "repeated_key"))
+    return _key_rejects(staged, candidates, PRODUCT_KEY, ["product_type"], "d_product")
 
 
 def dimension_rejects(staged: DataFrame, customers: DataFrame, craftsmen: DataFrame,
@@ -223,6 +235,17 @@ def fact_rejects(staged: DataFrame, resolved: DataFrame, kept: DataFrame) -> Dat
     return null_key.unionByName(_as_rejects(lost, "f_order", "repeated_key").distinct())
 
 
+def contested_records(staged: DataFrame, kept: DataFrame, d_craftsman: DataFrame, d_customer: DataFrame,
+                      d_product: DataFrame) -> DataFrame:
+    """Staged records that may share their fact match key with another one, with their warehouse ids."""
+    keys = kept.where("n_staged > 1").select(*FACT_MATCH_KEY)
+    for dimension, key, id_col in ((d_craftsman, CRAFTSMAN_KEY, "craftsman_id"), (d_product, PRODUCT_KEY, "product_id"),
+                                   (d_customer, CUSTOMER_KEY, "customer_id")):
+        keys = keys.join(dimension.select(id_col, *key), id_col)
+    records = maybe_among(staged, key_hashes(keys, FACT_RECORD_KEY), FACT_RECORD_KEY)
+    return resolve_records(records, d_craftsman, d_customer, d_product)
+
+
 # --- the whole load -------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -290,12 +313,11 @@ def run_load(spark: SparkSession, sources: Sources, star: Star, load_ts, out_dir
     staged = stage_to(spark, sources, out_dir)
     (d_craftsman, d_product, d_customer), dim_counts, cands = run_dimension_load(
         spark, staged, star, load_ts, out_dir, touch_unchanged)
-    resolved = stored(resolve_records(staged, d_craftsman, d_customer, d_product), "resolved-orders")
-    kept = stored(kept_facts(staged_facts(resolved)), "kept-facts")
+    kept = stored(kept_facts(resolved_facts(staged, d_craftsman, d_customer, d_product)), "kept-facts")
     f_order, fact_counts = _write_merged(upsert_orders(star.f_order, kept, load_ts, touch_unchanged),
                                          "f_order", out_dir, spark)
     rejects = dimension_rejects(staged, cands["customer"], cands["craftsman"], cands["product"]).unionByName(
-        fact_rejects(staged, resolved, kept))
+        fact_rejects(staged, contested_records(staged, kept, d_craftsman, d_customer, d_product), kept.where("n_staged > 1")))
     rejects.write.mode("overwrite").parquet(table_path(out_dir, "load_rejects"))
     rejects = spark.read.parquet(table_path(out_dir, "load_rejects"))
     rejected = rejects.groupBy("target").agg(F.count(F.lit(1)).alias("n_rejected"))

@@ -10,13 +10,20 @@ adaptive skew splitting for the one customer who places a tenth of all orders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.operators.keys import key_hashes, maybe_among, surely_not_among
 from loomstar.schemas import CRAFTSMAN, CUSTOMER, ORDER, PRODUCT, RECORD_COLUMNS
 from loomstar.sources.tables import Sources
 
 SOURCE_TAGS = ("s1", "s2", "s3", "ext")
+#: The sources' tables with one row per order.
+ORDER_SOURCES = ("wide", "orders_customers", "normalized_orders", "external_orders")
 
 
 def _names(group):
@@ -85,8 +92,25 @@ def union_sources(*conformed: DataFrame) -> DataFrame:
 
 
 def stage_source_orders(sources: Sources) -> DataFrame:
-    """All four sources conformed and unioned without repeats."""
-    return union_sources(*conformed_sources(sources).values())
+    """All four sources conformed and unioned without repeats.
+
+    A record can only be repeated if its order id is. So only records of such orders are compared; the others
+    aren't moved for it.
+    """
+    ids = reduce(DataFrame.union, [df.select("order_id") for df in conformed_sources(sources).values()])
+    repeated = key_hashes(ids.groupBy("order_id").count().where("count > 1"), ["order_id"])
+
+    def conformed(keep: Callable[[DataFrame, DataFrame, list[str]], DataFrame]) -> list[DataFrame]:
+        orders = {name: keep(getattr(sources, name), repeated, ["order_id"]) for name in ORDER_SOURCES}
+        return list(conformed_sources(replace(sources, **orders)).values())
+
+    return reduce(DataFrame.unionByName, [*conformed(surely_not_among), union_sources(*conformed(maybe_among))])
+
+
+def without_repeats(records: DataFrame) -> DataFrame:
+    """Each of the stored ``records`` once. As in ``stage_source_orders``, only those with a repeated order id are moved."""
+    repeated = key_hashes(records.groupBy("order_id").count().where("count > 1"), ["order_id"])
+    return surely_not_among(records, repeated, ["order_id"]).unionByName(maybe_among(records, repeated, ["order_id"]).distinct())
 
 
 def tagged_records(sources: Sources) -> DataFrame:
