@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import all_not_null, any_null, differs
@@ -335,30 +335,18 @@ def double_counted_orders(staged: DataFrame, star: Star) -> DataFrame:
     description but another price; records whose full key already has a fact
     are left out.
     """
-    k = star.d_craftsman.select(*CRAFTSMAN_KEY, F.col("craftsman_id").alias("w_craftsman_id"))
-    u = star.d_customer.select(*CUSTOMER_KEY, F.col("customer_id").alias("w_customer_id"))
-    rec = staged.join(k, CRAFTSMAN_KEY, "inner").join(u, CUSTOMER_KEY, "inner").select(
-        F.col("order_id").alias("source_order_id"), "product_name", "product_description",
-        F.col("product_price").alias("staged_price"), "w_craftsman_id", "w_customer_id", "order_created_date")
-    product_attrs = star.d_product.select("product_id", "product_name", "product_description",
-                                          F.col("product_price").alias("fact_price"))
-    facts = star.f_order.select("order_id", "product_id", F.col("craftsman_id").alias("w_craftsman_id"),
-                                F.col("customer_id").alias("w_customer_id"), "order_created_date") \
-        .join(product_attrs, "product_id", "inner")
-    near = ["w_craftsman_id", "w_customer_id", "order_created_date", "product_name", "product_description"]
-    pairs = rec.join(facts, near, "inner").where(F.col("staged_price") != F.col("fact_price"))
-    own_product = star.d_product.select(
-        "product_name", "product_description", F.col("product_price").alias("staged_price"),
-        F.col("product_id").alias("own_product_id"))
-    own_fact = star.f_order.select(F.col("product_id").alias("own_product_id"),
-                                   F.col("craftsman_id").alias("w_craftsman_id"),
-                                   F.col("customer_id").alias("w_customer_id"), "order_created_date")
-    record_key = ["source_order_id", "product_name", "product_description", "staged_price",
-                  "w_craftsman_id", "w_customer_id", "order_created_date"]
-    already = rec.join(own_product, ["product_name", "product_description", "staged_price"], "inner") \
-        .join(own_fact, ["own_product_id", "w_craftsman_id", "w_customer_id", "order_created_date"], "left_semi") \
-        .select(*record_key)
-    return pairs.join(already, record_key, "left_anti").select(
+    described = ["product_name", "product_description"]
+    records = staged.select(
+        F.col("order_id").alias("source_order_id"), F.col("product_price").alias("staged_price"), "order_created_date",
+        key_digest(described).alias("_product"), key_digest(CRAFTSMAN_KEY).alias("_craftsman"), key_digest(CUSTOMER_KEY).alias("_customer"))
+    records = records.join(star.d_craftsman.select(key_digest(CRAFTSMAN_KEY).alias("_craftsman"), "craftsman_id"), "_craftsman") \
+        .join(star.d_customer.select(key_digest(CUSTOMER_KEY).alias("_customer"), "customer_id"), "_customer")
+    products = star.d_product.select("product_id", key_digest(described).alias("_product"), F.col("product_price").alias("fact_price"))
+    facts = star.f_order.select("order_id", *FACT_MATCH_KEY).join(products, "product_id")
+    near = ["craftsman_id", "customer_id", "order_created_date", "_product"]
+    has_fact = F.max(F.col("fact_price") == F.col("staged_price")).over(Window.partitionBy(*near, "staged_price"))
+    return records.join(facts, near).withColumn("_has_fact", has_fact).where(
+        ~F.coalesce("_has_fact", F.lit(False)) & (F.col("staged_price") != F.col("fact_price"))).select(
         "source_order_id", "order_id", "staged_price", "fact_price").distinct()
 
 

@@ -54,6 +54,17 @@ def test_facts_find_their_ids_without_moving_names(spark, star, capsys):
     assert sorted(facts.collect()) == sorted(slow.collect()) and facts.count() == 2
 
 
+def test_double_counted_orders_are_found_without_moving_texts(spark, star, capsys):
+    records = staged(spark, record(1), record(2, price=6), record(3, customer="Eve", price=6), record(4, customer="Eve", price=7))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = load.double_counted_orders(records, star)
+        assert "product_name" not in moved_columns(found, capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r[0], r[1], int(r[2]), int(r[3])) for r in found.collect()) == [(2, 70, 6, 5), (4, 71, 7, 6)]
+
+
 def test_only_records_with_a_contested_key_can_be_refused(spark):
     records = staged(spark, record(1, address="old"), record(2, address="A"), record(3, customer="Eve"), record(4, customer=None))
     refused = load.customer_rejects(records, load.candidate_customers(records))
