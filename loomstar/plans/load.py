@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomstar.functions.scalars import all_not_null, any_null, differs
+from loomstar.functions.scalars import all_not_null, any_differs, any_null, differs
 from loomstar.operators.keys import assign_dense_ids, key_digest, key_hashes, max_id, maybe_among
 from loomstar.operators.merge import ACTION, INSERT, UNCHANGED, UNTOUCHED, UPDATE, merge_upsert
 from loomstar.plans.staging import orphan_source_orders
@@ -139,16 +139,20 @@ def staged_facts(resolved: DataFrame) -> DataFrame:
     )
 
 
-def resolved_facts(staged: DataFrame, d_craftsman: DataFrame, d_customer: DataFrame, d_product: DataFrame) -> DataFrame:
-    """``staged_facts`` of ``resolve_records``, found by digests of the keys, so that no names or texts are moved."""
+def resolved_facts(staged: DataFrame, d_craftsman: DataFrame, d_customer: DataFrame, d_product: DataFrame,
+                   also: tuple[str, ...] = ()) -> DataFrame:
+    """``staged_facts`` of ``resolve_records``, found by digests of the keys, so that no names or texts are moved.
+
+    Columns in ``also`` are kept.
+    """
     lookups = [(d_craftsman, CRAFTSMAN_KEY, "craftsman_id"), (d_product, PRODUCT_KEY, "product_id"),
                (d_customer, CUSTOMER_KEY, "customer_id")]
-    facts = staged.select("order_created_date", "order_completion_date", "order_status", F.col("order_id").alias("source_order_id"),
+    facts = staged.select("order_created_date", "order_completion_date", "order_status", F.col("order_id").alias("source_order_id"), *also,
                           *[key_digest(key).alias(f"_{id_col}") for _, key, id_col in lookups])
     for dimension, key, id_col in lookups:
         facts = facts.join(dimension.select(key_digest(key).alias(f"_{id_col}"), id_col), f"_{id_col}").drop(f"_{id_col}")
     return facts.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
-                        "order_status", "source_order_id")
+                        "order_status", "source_order_id", *also)
 
 
 FACT_RANK = ["order_completion_date", "source_order_id", "order_status"]
@@ -187,16 +191,18 @@ def _as_rejects(records: DataFrame, target: str, reason: str) -> DataFrame:
 
 def _key_rejects(staged: DataFrame, candidates: DataFrame, key: list[str], attrs: list[str], target: str) -> DataFrame:
     null_key = _as_rejects(staged.where(any_null(key)), target, "null_key")
-    if "n_versions" in candidates.columns:
+    contested = "n_versions" in candidates.columns
+    if contested:
         # Only a key with several versions can refuse a record.
         candidates = candidates.where("n_versions > 1")
-        staged = maybe_among(staged, key_hashes(candidates, key), key)
     winners = candidates.select(*key, *[F.col(a).alias(f"_w_{a}") for a in attrs])
-    lost = staged.join(winners, key, "inner")
-    changed = F.lit(False)
-    for a in attrs:
-        changed = changed | differs(a, f"_w_{a}")
-    return null_key.unionByName(_as_rejects(lost.where(changed), target, "repeated_key"))
+    changed = any_differs([(a, f"_w_{a}") for a in attrs])
+    if contested:
+        # Most records of such a key have the version that won; they are told apart before whole records are moved.
+        versions = maybe_among(staged, key_hashes(candidates, key), key).select(*key, *attrs).distinct()
+        losing = versions.join(winners, key).where(changed)
+        staged = maybe_among(staged, key_hashes(losing, [*key, *attrs]), [*key, *attrs])
+    return null_key.unionByName(_as_rejects(staged.join(winners, key).where(changed), target, "repeated_key"))
 
 
 def customer_rejects(staged: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Steps that look at every order record must not move whole records between tasks."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from loomstar.operators.keys import key_hashes, maybe_among, surely_not_among
 from loomstar.plans import load
+from loomstar.plans.history import order_versions
+from loomstar.plans.quality import split_violations
 from loomstar.schemas import ORDER_RECORD, STAR_SCHEMAS
 from loomstar.sources.conform import without_repeats
 from loomstar.sources.tables import Star
@@ -71,6 +75,21 @@ def test_only_records_with_a_contested_key_can_be_refused(spark):
     assert sorted((r.order_id, r.reason) for r in refused.collect()) == [(1, "repeated_key"), (4, "null_key")]
 
 
+def test_records_with_the_winning_version_are_not_moved_to_find_refused_ones(spark, capsys):
+    records = staged(spark, record(1, address=None), record(2, address="A"), record(3, address="A"), record(4, address="B"))
+    refused = load.customer_rejects(records, load.candidate_customers(records))
+    capsys.readouterr()
+    refused.explain()
+    assert "hash(customer_name, customer_email, customer_address" in re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert sorted(r.order_id for r in refused.collect()) == [1, 2, 3]
+
+
+def test_facts_keep_their_days_while_finding_ids(spark, star):
+    versions = staged(spark, record(1), record(2, customer="new")).withColumn("valid_from", F.lit(DAY))
+    facts = load.resolved_facts(versions, star.d_craftsman, star.d_customer, star.d_product, also=("valid_from",))
+    assert [(r.customer_id, r.source_order_id, r.valid_from) for r in facts.collect()] == [(10, 1, DAY)]
+
+
 def test_repeats_go_but_other_versions_and_missing_ids_stay(spark):
     records = staged(spark, record(1), record(1), record(1, price=6), record(2), record(None), record(None))
     assert sorted(str(r.order_id) for r in without_repeats(records).collect()) == ["1", "1", "2", "None"]
