@@ -70,10 +70,8 @@ def follow_fact(versions: Iterable) -> tuple:
 
 def replayed_facts(history: DataFrame, members: dict[str, DataFrame], load_time: dt.time) -> DataFrame:
     """The facts after the last load, stamped when they last changed, ids by first day, then match key."""
-    resolved = load.resolve_records(history, members["d_craftsman"], members["d_customer"], members["d_product"])
-    versions = resolved.where("order_created_date IS NOT NULL").select(
-        *[F.col(f"w_{c}").alias(c) for c in FACT_MATCH_KEY[:3]], "order_created_date", F.col("order_id").alias("source_order_id"),
-        "order_completion_date", "order_status", "valid_from", "valid_to")
+    versions = load.resolved_facts(history.where("order_created_date IS NOT NULL"), members["d_craftsman"], members["d_customer"],
+                                   members["d_product"], also=("valid_from", "valid_to"))
 
     def followed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows():
@@ -100,6 +98,7 @@ def replay_daily_loads(spark: SparkSession, history: DataFrame, out_dir: str, lo
 
     ``history`` holds order records with their days of validity (``plans.history``) and should be a stored table.
     """
-    members = {d.table: replayed_members(history, d, load_time) for d in DIMENSIONS}
+    # Later versions of an order say nothing new of its members.
+    members = {d.table: replayed_members(history.where("is_first"), d, load_time) for d in DIMENSIONS}
     write_star(Star(replayed_facts(history, members, load_time), members["d_customer"], members["d_craftsman"], members["d_product"]), out_dir)
     return read_star(spark, out_dir)

@@ -90,6 +90,13 @@ def test_facts_keep_their_days_while_finding_ids(spark, star):
     assert [(r.customer_id, r.source_order_id, r.valid_from) for r in facts.collect()] == [(10, 1, DAY)]
 
 
+def test_each_order_comes_with_one_first_version(spark):
+    days = [dt.date(2024, 5, day) for day in (3, 1, 2, 2)]
+    extracts = spark.createDataFrame([("s3_orders", 7, day, None, "created") for day in days],
+                                     "source_table string, order_id long, extract_date date, order_completion_date date, order_status string")
+    assert [r.valid_from for r in order_versions(extracts).where("is_first").collect()] == [dt.date(2024, 5, 1)]
+
+
 def test_repeats_go_but_other_versions_and_missing_ids_stay(spark):
     records = staged(spark, record(1), record(1), record(1, price=6), record(2), record(None), record(None))
     assert sorted(str(r.order_id) for r in without_repeats(records).collect()) == ["1", "1", "2", "None"]
