@@ -97,6 +97,15 @@ def test_each_order_comes_with_one_first_version(spark):
     assert [r.valid_from for r in order_versions(extracts).where("is_first").collect()] == [dt.date(2024, 5, 1)]
 
 
+def test_report_rows_are_checked_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "2024-05"), (2, "2024-05"), (2, "2024-05"), (3, "2024")], "customer_id long, report_period string")
+    clean, broken = split_violations(rows, store_as="checked")
+    capsys.readouterr()
+    clean.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert [r.customer_id for r in clean.collect()] == [1] and sorted(r.customer_id for r in broken.collect()) == [2, 2, 3]
+
+
 def test_repeats_go_but_other_versions_and_missing_ids_stay(spark):
     records = staged(spark, record(1), record(1), record(1, price=6), record(2), record(None), record(None))
     assert sorted(str(r.order_id) for r in without_repeats(records).collect()) == ["1", "1", "2", "None"]
