@@ -309,7 +309,7 @@ def run_dimension_load(spark: SparkSession, staged: DataFrame, star: Star, load_
 def stage_to(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
     """Write the staged records once, which every later step reads, and beside them the orders without a parent row."""
     orphan_source_orders(sources).write.mode("overwrite").parquet(table_path(out_dir, "orphan_orders"))
-    stage_source_orders(sources).write.mode("overwrite").parquet(table_path(out_dir, "staged_orders"))
+    stage_source_orders(sources).write.mode("overwrite").option("compression", "zstd").parquet(table_path(out_dir, "staged_orders"))
     return scan_table(spark, table_path(out_dir, "staged_orders"), ORDER_RECORD)
 
 

@@ -13,7 +13,7 @@ from loomstar.plans.history import order_versions
 from loomstar.plans.quality import split_violations
 from loomstar.schemas import ORDER_RECORD, STAR_SCHEMAS
 from loomstar.sources.conform import without_repeats
-from loomstar.sources.tables import Star
+from loomstar.sources.tables import Star, read_sources
 
 DAY, STAMP = dt.date(2024, 5, 1), dt.datetime(2024, 6, 1)
 
@@ -106,6 +106,11 @@ def test_report_rows_are_checked_once(spark, capsys):
     assert [r.customer_id for r in clean.collect()] == [1] and sorted(r.customer_id for r in broken.collect()) == [2, 2, 3]
 
 
+def test_staged_records_are_stored_small(spark, data_dir, scratch):
+    staged = load.stage_to(spark, read_sources(spark, f"{data_dir}/sf0.001"), scratch)
+    assert all(file.endswith(".zstd.parquet") for file in staged.inputFiles())
+
+
 def test_repeats_go_but_other_versions_and_missing_ids_stay(spark):
     records = staged(spark, record(1), record(1), record(1, price=6), record(2), record(None), record(None))
     assert sorted(str(r.order_id) for r in without_repeats(records).collect()) == ["1", "1", "2", "None"]
