@@ -30,6 +30,8 @@ _LOCAL_BITS = 33
 ONE_TASK_ROWS = 100_000
 #: So many hashes of keys fit into the memory of every executor (some 100 MB).
 BROADCAST_HASHES = 2_000_000
+#: So many ids with the digests of their keys fit there too.
+BROADCAST_IDS = 1_000_000
 
 
 def key_digest(columns: list[str]) -> Column:
@@ -38,6 +40,17 @@ def key_digest(columns: list[str]) -> Column:
     return F.substring(F.unhex(F.sha2(parts, 256)), 1, 16)
 
 
+def with_id(rows: DataFrame, digest: str, dimension: DataFrame, key: list[str], id_col: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the ids of the dimension rows that have their key, whose ``key_digest`` is in the column ``digest``.
+
+    The rows, of which there may be many more than members, are never sorted for it. A customer with a large share
+    of them fills no task's memory.
+    """
+    ids = dimension.select(key_digest(key).alias(digest), id_col)
+    ids = F.broadcast(ids) if dimension.count() <= BROADCAST_IDS else ids.hint("shuffle_hash")
+    return rows.join(ids, digest, how).drop(digest)
+
+
 def key_hashes(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Short hashes of the keys in ``rows``, for ``maybe_among`` and ``surely_not_among``; NULLs are hashed like values."""
     hashes = stored(rows.select(F.hash(*columns).alias("_hash")).distinct(), "key-hashes")

@@ -23,13 +23,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstar.functions.scalars import all_not_null, any_differs, any_null, differs
-from loomstar.operators.keys import assign_dense_ids, key_digest, key_hashes, max_id, maybe_among
+from loomstar.operators.keys import assign_dense_ids, key_digest, key_hashes, max_id, maybe_among, with_id
 from loomstar.operators.merge import ACTION, INSERT, UNCHANGED, UNTOUCHED, UPDATE, merge_upsert
 from loomstar.plans.staging import orphan_source_orders
 from loomstar.schemas import (
@@ -46,17 +47,24 @@ RECORD_RANK = ["order_created_date", "order_id"]
 
 # --- candidates ------------------------------------------------------------------------------
 
+def record_rank() -> Column:
+    """One number that orders records like the columns of ``RECORD_RANK``, NULLs lowest.
+
+    The largest number of each version is found by hashing; the largest struct would need all records sorted.
+    """
+    day = F.coalesce(F.unix_date("order_created_date") + F.lit(10_000_000), F.lit(0)).cast("decimal(8,0)")
+    order_id = F.coalesce(F.col("order_id").cast("decimal(19,0)") + F.lit(Decimal(2**63 + 1)), F.lit(Decimal(0)))
+    return day * F.lit(Decimal(10**20)) + order_id
+
+
 def _member_candidates(staged: DataFrame, member: str) -> DataFrame:
     name, email = f"{member}_name", f"{member}_email"
     address, birthday = f"{member}_address", f"{member}_birthday"
     keyed = staged.where(all_not_null([name, email]))
-    versions = keyed.groupBy(name, email, address, birthday).agg(
-        F.max(F.struct(*RECORD_RANK)).alias("_r"))
-    ranked = versions.select(name, email, address, birthday,
-                             F.col("_r.order_created_date").alias("_created"), F.col("_r.order_id").alias("_oid"))
-    best = ranked.groupBy(name, email).agg(
+    versions = keyed.groupBy(name, email, address, birthday).agg(F.max(record_rank()).alias("_rank"))
+    best = versions.groupBy(name, email).agg(
         F.count(F.lit(1)).alias("n_versions"),
-        F.max(F.struct("_created", "_oid", address, birthday)).alias("_b"),
+        F.max(F.struct("_rank", address, birthday)).alias("_b"),
     )
     return best.select(name, email, F.col(f"_b.{address}").alias(address),
                        F.col(f"_b.{birthday}").alias(birthday), "n_versions")
@@ -73,12 +81,10 @@ def candidate_craftsmen(staged: DataFrame) -> DataFrame:
 def candidate_products(staged: DataFrame) -> DataFrame:
     """One type per (name, description, price); a new price makes a new product."""
     keyed = staged.where(all_not_null(PRODUCT_KEY))
-    versions = keyed.groupBy(*PRODUCT_KEY, "product_type").agg(F.max(F.struct(*RECORD_RANK)).alias("_r"))
-    ranked = versions.select(*PRODUCT_KEY, "product_type", F.col("_r.order_created_date").alias("_created"),
-                             F.col("_r.order_id").alias("_oid"))
-    best = ranked.groupBy(*PRODUCT_KEY).agg(
+    versions = keyed.groupBy(*PRODUCT_KEY, "product_type").agg(F.max(record_rank()).alias("_rank"))
+    best = versions.groupBy(*PRODUCT_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
-        F.max(F.struct("_created", "_oid", "product_type")).alias("_b"),
+        F.max(F.struct("_rank", "product_type")).alias("_b"),
     )
     return best.select(*PRODUCT_KEY, F.col("_b.product_type").alias("product_type"), "n_versions")
 
@@ -150,7 +156,7 @@ def resolved_facts(staged: DataFrame, d_craftsman: DataFrame, d_customer: DataFr
     facts = staged.select("order_created_date", "order_completion_date", "order_status", F.col("order_id").alias("source_order_id"), *also,
                           *[key_digest(key).alias(f"_{id_col}") for _, key, id_col in lookups])
     for dimension, key, id_col in lookups:
-        facts = facts.join(dimension.select(key_digest(key).alias(f"_{id_col}"), id_col), f"_{id_col}").drop(f"_{id_col}")
+        facts = with_id(facts, f"_{id_col}", dimension, key, id_col)
     return facts.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
                         "order_status", "source_order_id", *also)
 

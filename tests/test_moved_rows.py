@@ -121,3 +121,26 @@ def test_hashes_split_rows_in_two(spark):
     hashes = key_hashes(spark.range(5), ["id"])
     inside, outside = maybe_among(rows, hashes, ["id"]), surely_not_among(rows, hashes, ["id"])
     assert {r.id for r in inside.collect()} >= set(range(5)) and inside.count() + outside.count() == 100
+
+
+def test_ranks_order_records_like_their_columns(spark):
+    days = [None, dt.date(1, 1, 1), DAY, dt.date(2024, 5, 2), dt.date(9999, 12, 31)]
+    expected = [(day, order_id) for day in days for order_id in (None, -2**63, -1, 0, 5, 2**63 - 1)]
+    records = spark.createDataFrame(expected[::-1], "order_created_date date, order_id long")
+    assert [tuple(row) for row in records.orderBy(load.record_rank()).collect()] == expected
+
+
+def test_versions_of_members_are_found_without_sorting_records(spark, capsys):
+    capsys.readouterr()
+    load.candidate_customers(staged(spark, record(1))).explain()
+    below = capsys.readouterr().out.split("Exchange")[-1]
+    assert "HashAggregate" in below and "Sort" not in below
+
+
+def test_ids_are_found_without_sorting_facts(spark, star, capsys, monkeypatch):
+    monkeypatch.setattr("loomstar.operators.keys.BROADCAST_IDS", 0)
+    facts = load.resolved_facts(staged(spark, record(1), record(2, customer="new")), star.d_craftsman, star.d_customer, star.d_product)
+    capsys.readouterr()
+    facts.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert [r.customer_id for r in facts.collect()] == [10]
