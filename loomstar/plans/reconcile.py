@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.operators.keys import key_digest, with_id
 from loomstar.plans.history import ORDER_TABLES
 from loomstar.plans.stages import order_tables
 from loomstar.plans.staging import CONFORM_EXTERNAL_SQL, CONFORM_NORMALIZED_SQL, CONFORM_PAIRED_SQL, CONFORM_WIDE_SQL
@@ -23,12 +24,16 @@ ORDER = ["source", "order_id"]
 
 
 def traced_records(sources: Sources, star: Star) -> DataFrame:
-    """(source, order_id, known, fact_id): for each record, whether all its members exist, and the facts they lead to."""
-    keys = CRAFTSMAN_KEY + CUSTOMER_KEY + PRODUCT_KEY
-    traced = tagged_records(sources).select(*ORDER, *keys, "order_created_date").distinct()
-    for dimension, key, member in [(star.d_craftsman, CRAFTSMAN_KEY, "craftsman_id"), (star.d_customer, CUSTOMER_KEY, "customer_id"),
-                                   (star.d_product, PRODUCT_KEY, "product_id")]:
-        traced = traced.join(dimension.select(*key, member), key, "left")
+    """(source, order_id, known, fact_id): for each record, whether all its members exist, and the facts they lead to.
+
+    Digests stand for names and texts, so that these aren't moved or sorted.
+    """
+    lookups = [(star.d_craftsman, CRAFTSMAN_KEY, "craftsman_id"), (star.d_customer, CUSTOMER_KEY, "customer_id"),
+               (star.d_product, PRODUCT_KEY, "product_id")]
+    traced = tagged_records(sources).select(
+        *ORDER, "order_created_date", *[key_digest(key).alias(f"_{member}") for _, key, member in lookups])
+    for dimension, key, member in lookups:
+        traced = with_id(traced, f"_{member}", dimension, key, member, "left")
     facts = star.f_order.select(*FACT_MATCH_KEY, F.col("order_id").alias("fact_id"))
     known = F.col("craftsman_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     return traced.join(facts, FACT_MATCH_KEY, "left").select(*ORDER, known.alias("known"), "fact_id").distinct()

@@ -11,6 +11,7 @@ from loomstar.operators.keys import key_hashes, maybe_among, surely_not_among
 from loomstar.plans import load
 from loomstar.plans.history import order_versions
 from loomstar.plans.quality import split_violations
+from loomstar.plans.reconcile import traced_records
 from loomstar.schemas import ORDER_RECORD, STAR_SCHEMAS
 from loomstar.sources.conform import without_repeats
 from loomstar.sources.tables import Star, read_sources
@@ -144,3 +145,7 @@ def test_ids_are_found_without_sorting_facts(spark, star, capsys, monkeypatch):
     facts.explain()
     assert "Sort" not in capsys.readouterr().out
     assert [r.customer_id for r in facts.collect()] == [10]
+
+
+def test_orders_are_traced_without_moving_names(spark, data_dir, star, capsys):
+    assert "_name" not in moved_columns(traced_records(read_sources(spark, f"{data_dir}/sf0.001"), star), capsys)
