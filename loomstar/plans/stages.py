@@ -8,22 +8,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loomstar.sources.tables import Sources
 
 
+def versions_by_day() -> WindowSpec:
+    """An order's versions by day. Steps that all follow this one order need a single sort."""
+    return Window.partitionBy("order_id").orderBy("source_table", "extract_date", "order_completion_date", "order_status")
+
+
 def daily_statuses(extracts: DataFrame) -> DataFrame:
-    """(order_id, source_table, extract_date, order_status): an order's status on each day that has a version of it.
+    """An order's status on each day that has a version of it, in the columns of ``extracts``.
 
     An order known to several source tables follows the one whose name sorts first. Of two versions on
     one day the later completion date counts, then the larger status.
     """
-    daily = extracts.groupBy("order_id", "source_table", "extract_date").agg(
-        F.max(F.struct("order_completion_date", "order_status"))["order_status"].alias("order_status"))
-    order = Window.partitionBy("order_id")
-    return daily.withColumn("_source", F.min("source_table").over(order)).where("source_table = _source").drop("_source")
+    day, versions = F.struct("source_table", "extract_date"), versions_by_day()
+    marked = extracts.withColumn("_source", F.first("source_table", ignorenulls=True).over(versions)).withColumn(
+        "_last", ~day.eqNullSafe(F.lead(day).over(versions)))
+    return marked.where("_last AND source_table = _source").drop("_source", "_last")
 
 
 def status_stays(extracts: DataFrame) -> DataFrame:
@@ -31,15 +36,15 @@ def status_stays(extracts: DataFrame) -> DataFrame:
 
     ``days`` is NULL for the stay an order is in; ``first_time`` marks an order's first stay in a status.
     """
-    by_date = Window.partitionBy("order_id").orderBy("extract_date")
-    starts = (daily_statuses(extracts).withColumn("_nth", F.row_number().over(by_date))
-              .withColumn("_before", F.lag("order_status").over(by_date))
+    versions = versions_by_day()
+    starts = (daily_statuses(extracts).withColumn("_nth", F.row_number().over(versions))
+              .withColumn("_before", F.lag("order_status").over(versions))
               .where((F.col("_nth") == 1) | ~F.col("order_status").eqNullSafe(F.col("_before"))))
-    same_status = Window.partitionBy("order_id", "order_status").orderBy("extract_date")
+    earlier = F.collect_set("order_status").over(versions.rowsBetween(Window.unboundedPreceding, -1))
     return starts.select(
         "source_table", "order_id", "order_status",
-        F.datediff(F.lead("extract_date").over(by_date), "extract_date").alias("days"),
-        (F.row_number().over(same_status) == 1).alias("first_time"))
+        F.datediff(F.lead("extract_date").over(versions), "extract_date").alias("days"),
+        (~F.array_contains(earlier, F.col("order_status"))).alias("first_time"))
 
 
 def order_tables(sources: Sources) -> dict[str, DataFrame]:
@@ -58,11 +63,13 @@ def order_craftsmen(sources: Sources) -> DataFrame:
 def craftsman_stage_times(sources: Sources, extracts: DataFrame) -> DataFrame:
     """Per craftsman and status: orders ever in it, orders in it now, and the median days until they moved on."""
     stays = status_stays(extracts).where("order_status IS NOT NULL")
-    return stays.join(order_craftsmen(sources), ["source_table", "order_id"]).groupBy(
-        "craftsman_id", "order_status").agg(
-        F.count_if("first_time").alias("n_orders"),
-        F.count_if(F.col("days").isNull()).alias("n_current"),
-        F.percentile("days", F.lit(0.5)).cast("decimal(10,1)").alias("median_days"))
+    # Stays of equal length are counted first, so that the median is taken from few rows.
+    lengths = stays.join(order_craftsmen(sources), ["source_table", "order_id"]).groupBy("craftsman_id", "order_status", "days").agg(
+        F.count(F.lit(1)).alias("n_stays"), F.count_if("first_time").alias("n_first"))
+    return lengths.groupBy("craftsman_id", "order_status").agg(
+        F.sum("n_first").alias("n_orders"),
+        F.coalesce(F.sum(F.when(F.col("days").isNull(), F.col("n_stays"))), F.lit(0)).alias("n_current"),
+        F.percentile("days", F.lit(0.5), F.col("n_stays")).cast("decimal(10,1)").alias("median_days"))
 
 
 # Reference SQL (DuckDB dialect) for the times per craftsman and status.

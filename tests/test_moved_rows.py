@@ -12,6 +12,7 @@ from loomstar.plans import load
 from loomstar.plans.history import order_versions
 from loomstar.plans.quality import split_violations
 from loomstar.plans.reconcile import traced_records
+from loomstar.plans.stages import status_stays
 from loomstar.schemas import ORDER_RECORD, STAR_SCHEMAS
 from loomstar.sources.conform import without_repeats
 from loomstar.sources.tables import Star, read_sources
@@ -149,3 +150,15 @@ def test_ids_are_found_without_sorting_facts(spark, star, capsys, monkeypatch):
 
 def test_orders_are_traced_without_moving_names(spark, data_dir, star, capsys):
     assert "_name" not in moved_columns(traced_records(read_sources(spark, f"{data_dir}/sf0.001"), star), capsys)
+
+
+def test_stays_need_one_sort(spark, capsys):
+    days = [(day, status) for day, status in enumerate(["created", "created", "delivery", "created", None, "done"], start=1)]
+    extracts = spark.createDataFrame([("s3_orders", 7, dt.date(2024, 5, day), None, status) for day, status in days],
+                                     "source_table string, order_id long, extract_date date, order_completion_date date, order_status string")
+    stays = status_stays(extracts)
+    capsys.readouterr()
+    stays.explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
+    assert [(r.order_status, r.days, r.first_time) for r in stays.collect() if r.order_status] == [
+        ("created", 2, True), ("delivery", 1, True), ("created", 1, False), ("done", None, True)]
