@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from loomstar import jobs
 from loomstar.operators.keys import key_hashes, maybe_among, surely_not_among
 from loomstar.plans import load
 from loomstar.plans.history import order_versions
@@ -162,3 +163,8 @@ def test_stays_need_one_sort(spark, capsys):
     assert capsys.readouterr().out.count("- Sort [") == 1
     assert [(r.order_status, r.days, r.first_time) for r in stays.collect() if r.order_status] == [
         ("created", 2, True), ("delivery", 1, True), ("created", 1, False), ("done", None, True)]
+
+
+def test_staged_facts_are_written_before_they_are_compared(spark, data_dir):
+    files = jobs.order_status_changes(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert files and not any("s1_craft_market_wide" in file for file in files)
